@@ -1,0 +1,25 @@
+"""Registering and calling user functions by name.
+
+Library pipelines use native expressions only; this is the extension point
+for users who need their own function in SQL or in ``call_udf``. Functions are
+registered as Arrow-batched pandas UDFs, never row-at-a-time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def udf_register(spark: SparkSession, name: str, fn: Callable[..., pd.Series],
+                 return_type: T.DataType | str) -> None:
+    """Register ``fn`` (pandas Series in, Series out) under ``name``."""
+    spark.udf.register(name, F.pandas_udf(fn, return_type))
+
+
+def udf_call(name: str, *cols: Column | str) -> Column:
+    """Call a registered function by name; calls may be nested."""
+    return F.call_udf(name, *[F.col(c) if isinstance(c, str) else c for c in cols])
