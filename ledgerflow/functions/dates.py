@@ -29,11 +29,14 @@ def parse_event_time(c: Column | str) -> Column:
         return F.regexp_extract(s, EVENT_TIME_PATTERN, i)
 
     fraction = F.rpad(F.substring(part(8), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
-    ts = F.try_make_timestamp(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-                              part(4).cast("int"), part(5).cast("int"), seconds, F.lit("UTC"))
+    def number(i: int) -> Column:
+        return part(i).try_cast("int")
+
+    seconds = F.concat(part(6), F.lit("."), fraction).try_cast("decimal(8,6)")
+    ts = F.try_make_timestamp(number(1), number(2), number(3), number(4), number(5), seconds,
+                              F.lit("UTC"))
     # make_timestamp turns a 60th second into the next minute; a strict reader refuses it.
-    return F.when(s.rlike(EVENT_TIME_PATTERN) & (part(6).cast("int") < 60), ts)
+    return F.when(s.rlike(EVENT_TIME_PATTERN) & (number(6) < 60), ts)
 
 
 def format_event_time(c: Column | str) -> Column:

@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.models.sentiment import score_texts
 from ledgerflow.operators.messages import parse_reviews, parse_transactions
 from ledgerflow.operators.travel import (DEFAULT_MAX_SPEED_KMH, DEFAULT_SPAN_SECONDS,
                                          impossible_travel)
+from ledgerflow.session import new_run_path
 from ledgerflow.operators.windows import (EXCLUDED_CATEGORIES, SLIDE_SECONDS, WINDOW_SECONDS,
                                           sliding_window_totals)
 
@@ -87,3 +88,13 @@ def start(result: DataFrame, *, checkpoint: str,
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def drain_to_parquet(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
+    """Run an append-mode streaming result into an exactly-once parquet sink
+    under a fresh folder of the shared directory until the source is drained,
+    then read back what the sink committed."""
+    run = new_run_path(spark, name)
+    start(result, checkpoint=f"{run}/checkpoint", sink="parquet", path=f"{run}/table",
+          available_now=True, output_mode="append").awaitTermination()
+    return spark.read.schema(result.schema).parquet(f"{run}/table")
