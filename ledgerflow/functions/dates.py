@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import _col
 
 DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]+))?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -22,21 +22,21 @@ def parse_day_first_date(c: Column | str) -> Column:
 
 def parse_event_time(c: Column | str) -> Column:
     """Zoneless ``yyyy-MM-ddTHH:mm:ss[.fraction]`` text to a timestamp read as
-    UTC; the fraction is cut (not rounded) to microseconds. Other forms are null."""
-    s = _col(c)
+    UTC; the fraction is cut (not rounded) to microseconds. Other forms are null.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, EVENT_TIME_PATTERN, i)
+    One pattern match validates the layout; the fields then sit at fixed
+    positions, so they are sliced rather than extracted by pattern."""
+    s = _col(c)
 
-    fraction = F.rpad(F.substring(part(8), 1, 6), 6, "0")
-    def number(i: int) -> Column:
-        return part(i).try_cast("int")
+    def number(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).try_cast("int")
 
-    seconds = F.concat(part(6), F.lit("."), fraction).try_cast("decimal(8,6)")
-    ts = F.try_make_timestamp(number(1), number(2), number(3), number(4), number(5), seconds,
-                              F.lit("UTC"))
+    fraction = F.rpad(F.substring(s, 21, 6), 6, "0")
+    seconds = F.concat(F.substring(s, 18, 2), F.lit("."), fraction).try_cast("decimal(8,6)")
+    ts = F.try_make_timestamp(number(1, 4), number(6, 2), number(9, 2), number(12, 2),
+                              number(15, 2), seconds, F.lit("UTC"))
     # make_timestamp turns a 60th second into the next minute; a strict reader refuses it.
-    return F.when(s.rlike(EVENT_TIME_PATTERN) & (number(6) < 60), ts)
+    return F.when(s.rlike(EVENT_TIME_PATTERN) & (number(18, 2) < 60), ts)
 
 
 def format_event_time(c: Column | str) -> Column:

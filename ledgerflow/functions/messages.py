@@ -26,12 +26,11 @@ def is_json_object(text: Column | str) -> Column:
 def parse_json(text: Column | str, schema: T.StructType) -> Column:
     """JSON text to a struct of ``schema``, permissively: names match
     case-sensitively, a missing or mistyped field is null in that field only,
-    extra fields are ignored and a value that is not a JSON object gives a
-    struct of nulls. A JSON number in a string field keeps its text."""
-    t = _col(text)
-    parsed = F.from_json(t, schema, JSON_READ_OPTIONS)
-    nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(is_json_object(t), parsed).otherwise(nulls)
+    extra fields are ignored and a value that is not a JSON object (junk,
+    empty, truncated, an array or ``null``) gives null fields. A JSON number
+    in a string field keeps its text. The struct itself may be null; read its
+    fields, and use :func:`is_json_object` where the distinction matters."""
+    return F.from_json(_col(text), schema, JSON_READ_OPTIONS)
 
 
 def truncate_decimals(c: Column | str, places: int = 5) -> Column:

@@ -124,5 +124,5 @@ def test_json_parse_is_permissive(spark):
     rows = [r[0] for r in df.select(parse_json("v", TRANSACTION_JSON_SCHEMA)).collect()]
     assert rows[0].transaction == "431" and rows[0].amount is None and rows[0].category == "pets"
     for r in rows[1:9]:
-        assert r is not None and all(x is None for x in r)
+        assert r is None or all(x is None for x in r)
     assert rows[9].lat == -1.5 and rows[9].eventTime == "2021-01-05T19:07:19.3888"
