@@ -5,7 +5,7 @@ and on a stream; the payload is parsed once and its fields lifted to columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import (decode_payload, encode_json, format_event_time,
@@ -17,20 +17,33 @@ from ledgerflow.schemas import (REVIEW_FIELDS, REVIEW_SCHEMA, TRANSACTION_FIELDS
 ENVELOPE_COLUMNS = ["partition", "offset", "timestamp"]
 
 
+def parsed_once(envelopes: DataFrame, keep: list[str], columns: list[Column]) -> DataFrame:
+    """``keep`` plus ``columns``, each evaluated once per row.
+
+    The columns are computed in one projection, where Spark shares the common
+    JSON parse between them. A filter on a parsed field would otherwise be
+    pushed below that projection and re-parse the message for every field it
+    mentions; passing the computed row through a one-element ``inline`` keeps
+    later filters above the parse."""
+    computed = envelopes.select(*keep, *columns)
+    names = computed.columns
+    return computed.select(F.inline(F.array(F.struct(*[F.col(f"`{n}`") for n in names]))))
+
+
 def parse_transactions(envelopes: DataFrame, keep: list[str] = ENVELOPE_COLUMNS) -> DataFrame:
     """Envelope columns ``keep`` plus the seven transaction fields; eventTime
     is read strictly as zoneless UTC time."""
-    text = decode_payload("value")
-    parsed = envelopes.select(*keep, parse_json(text, TRANSACTION_JSON_SCHEMA).alias("tx"))
-    fields = [F.col(f"tx.{c}").alias(c) for c in TRANSACTION_FIELDS[:-1]]
-    return parsed.select(*keep, *fields, parse_event_time("tx.eventTime").alias("eventTime"))
+    tx = parse_json(decode_payload("value"), TRANSACTION_JSON_SCHEMA)
+    fields = [tx.getField(c).alias(c) for c in TRANSACTION_FIELDS[:-1]]
+    event_time = parse_event_time(tx.getField("eventTime")).alias("eventTime")
+    return parsed_once(envelopes, keep, fields + [event_time])
 
 
 def parse_reviews(envelopes: DataFrame, keep: list[str] = ENVELOPE_COLUMNS) -> DataFrame:
     """Envelope columns ``keep`` plus cliente, produto and opiniao as sent
     (escapes decoded, texts otherwise untouched)."""
-    parsed = envelopes.select(*keep, parse_json(decode_payload("value"), REVIEW_SCHEMA).alias("r"))
-    return parsed.select(*keep, *[F.col(f"r.{c}").alias(c) for c in REVIEW_FIELDS])
+    r = parse_json(decode_payload("value"), REVIEW_SCHEMA)
+    return parsed_once(envelopes, keep, [r.getField(c).alias(c) for c in REVIEW_FIELDS])
 
 
 def card_message_status(envelopes: DataFrame) -> DataFrame:
