@@ -18,7 +18,7 @@ from ledgerflow.operators.replay import arrival_order_totals, late_window_drops
 from ledgerflow.operators.travel import (DEFAULT_MAX_SPEED_KMH, alerts_per_card, card_pairs,
                                          impossible_travel as travel_alerts)
 from ledgerflow.operators.windows import daily_totals
-from ledgerflow.schemas import WINDOW_TOTALS_KEY
+from ledgerflow.schemas import WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA
 from ledgerflow.session import new_run_path
 from ledgerflow.sinks.upsert import UpsertLog
 from ledgerflow.sources.topics import read_topic, read_topic_stream, table_path
@@ -136,7 +136,7 @@ def category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic through the sales job into a fresh totals table and
     return its final content."""
     run = new_run_path(spark, "category_sales")
-    table = UpsertLog(f"{run}/table", WINDOW_TOTALS_KEY)
+    table = UpsertLog(f"{run}/table", WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA)
     run_sales_upsert(spark, _topic_stream(spark, tables_dir), table, f"{run}/checkpoint").awaitTermination()
     return table.read(spark)
 
@@ -145,7 +145,7 @@ def category_sales_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic through the sales job into the existing totals table
     and return its final content."""
     run = new_run_path(spark, "category_sales_merge")
-    table = UpsertLog(f"{run}/table", WINDOW_TOTALS_KEY)
+    table = UpsertLog(f"{run}/table", WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA)
     table.seed(spark.read.parquet(table_path(tables_dir, TOTALS_TABLE))
                .select("window_start", "window_end", "category", "total"))
     run_sales_upsert(spark, _topic_stream(spark, tables_dir), table, f"{run}/checkpoint").awaitTermination()

@@ -157,3 +157,11 @@ def test_replace_into_writer_with_sqlite(spark, scratch):
     with sqlite3.connect(db) as conn:
         rows = sorted(conn.execute("SELECT window_start, total FROM totals").fetchall())
     assert [r[1] for r in rows] == [10.0, 15.0, 5.0]
+
+
+def test_upsert_log_reads_empty_with_schema(spark, scratch):
+    from ledgerflow.schemas import WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA
+    table = UpsertLog(f"{scratch}/never-written", WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA)
+    first = table.read(spark)
+    assert first.count() == 0 and first.columns == ["window_start", "window_end", "category", "total"]
+    assert table.read(spark).columns == first.columns
