@@ -21,6 +21,7 @@ def envelopes(spark, payloads, start=dt.datetime(2021, 1, 5, 10, 0, 0)):
 
 
 def tx(tid, card, t, lat=0.0, lng=0.0, amount=1.0, category="pets"):
+    # Made-up card transaction payload for the tests.
     return json.dumps({"transaction": tid, "number": card, "lat": lat, "lng": lng,
                        "amount": amount, "category": category, "eventTime": t})
 
