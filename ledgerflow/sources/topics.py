@@ -34,10 +34,14 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, *,
                       kafka: dict[str, str] | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      single_file: bool | None = None) -> DataFrame:
     """Envelopes as a stream, from the broker (``kafka`` options) or from a
-    folder of parquet envelope files. A single file is streamed by watching its
-    folder with a file-name filter."""
+    folder of parquet envelope files.
+
+    The file stream source only watches folders, so a single file is streamed
+    by watching its folder with a file-name filter. ``single_file`` says which
+    case ``path`` is; when omitted it is detected for local paths only."""
     if kafka is not None:
         return spark.readStream.format("kafka").options(**kafka).load()
     if path is None:
@@ -45,7 +49,9 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *,
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path) and "://" not in path:
-        folder, name = os.path.split(path)
+    if single_file is None:
+        single_file = "://" not in path and os.path.isfile(path)
+    if single_file:
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
