@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import shared_dir
+
 PART = "_range_part"
 
 
@@ -25,6 +27,7 @@ def range_slices(df: DataFrame, order: list[Column], partitions: int | None = No
     """Rows range-partitioned and sorted by ``order``, tagged with their slice
     number, and checkpointed to the shared folder so every later pass sees the
     same slices (and a lost executor does not reshuffle them)."""
+    shared_dir(df.sparkSession)
     n = _partition_count(df, partitions)
     sliced = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn(PART, F.spark_partition_id()))

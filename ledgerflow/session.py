@@ -3,6 +3,7 @@ models and intermediate tables."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,13 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder visible to every executor, taken from ``spark.checkpoint.dir``.
 
     Streaming checkpoints, saved models and lineage-cutting tables go here, so
-    a lost executor or a restarted job finds them again.
+    a lost executor or a restarted job finds them again. A session on one
+    machine that names no folder gets a new one under /tmp; a cluster must name
+    its own.
     """
     found = checkpoint_dir(spark)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can "
-            "reach (for example with SparkContext.setCheckpointDir)")
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        found = checkpoint_dir(spark)
     return found.rstrip("/")
 
 
