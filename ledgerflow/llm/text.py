@@ -80,6 +80,13 @@ def word_hashes(words: Words) -> np.ndarray:
     return out
 
 
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each range ``values[start[i]:end[i]]`` of 64-bit values."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(values) + 1)[start] + (end - start).astype(np.uint64))
+
+
 _KEPT: dict[int, np.ndarray] = {}
 
 

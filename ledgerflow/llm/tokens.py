@@ -27,7 +27,7 @@ PRE_SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A blank beside other white space, where splitting at single blanks goes wrong.
 _BESIDE_SPACE = re.compile(r" \s|[^\S ] ")
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def _byte_of_char() -> dict[str, int]:
