@@ -156,7 +156,7 @@ def near_duplicate_groups(docs: DataFrame, share: int = 85, width: int = 4, doc_
     clusters = components(keyed.join(shared, "key").select("a", F.col("id").alias("b")))
 
     sizes = clusters.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
-    members = (source.join(clusters.withColumnRenamed("node", "id"), "id").join(sizes, "root")
+    members = (source.join(clusters.withColumnRenamed("node", "id").hint("merge"), "id").join(sizes, "root")
                .withColumn("chunks", F.ceil(F.col("size") / CHUNK).cast("int"))
                .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")))
     members = _written(members.select("root", "chunks", "chunk", "id", "text"), "clusters")
