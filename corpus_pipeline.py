@@ -47,14 +47,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Of each group of near-duplicates (five-word shingles, 80 percent) the
     document with the smallest id stays."""
     first = near_duplicate_groups(docs, share=80, width=5).where("component_id = doc_id").select("doc_id")
-    return docs.select(COLUMNS).join(first, "doc_id", "left_semi")
+    return docs.select(COLUMNS).join(first.hint("merge"), "doc_id", "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words that occurred before; documents made of nothing
     else go."""
     cut = remove_passages(docs, window=50).where("n_removed = 0 or n_removed < n_words")
-    return _documents(docs.select("doc_id", "lang", "source").join(cut, "doc_id"))
+    return _documents(docs.select("doc_id", "lang", "source").join(cut.hint("merge"), "doc_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from ledgerflow.llm.fm_index import FmIndex
 from ledgerflow.llm.graph import _written
 from ledgerflow.llm.text import Words, range_hashes, shingle_hashes, split_words, text_blocks, word_hashes
 
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 8  # longer groups seldom repeat by chance, however large the corpus
 SHARD_SEGMENTS = 20_000
 _PLACE_BITS = 28
 
@@ -111,6 +111,7 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """From (id, text): (id, start, n), runs of ``n`` windows from word ``start`` on
     whose words also start earlier, in a smaller id or further up."""
     id_type = dict(docs.dtypes)["id"]
+    # Joins with texts are merge joins at every size: what is joined grows with the corpus.
     found = _find_segments(docs, window)
     anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
     shared = _written(found.join(anchors, "anchor"), "segments")
@@ -123,7 +124,7 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     def with_text(some: DataFrame) -> DataFrame:
         lists = some.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("x"))
-        return docs.join(lists, "id").select("id", "text", "x.anchor", "x.start", "x.n")
+        return docs.join(lists.hint("merge"), "id").select("id", "text", "x.anchor", "x.start", "x.n")
 
     few = _fetch_words(with_text(asked.where(F.col("variants") <= SHARD_SEGMENTS)), window, single=False)
     shards = max(1, -(-asked.count() // SHARD_SEGMENTS))
@@ -170,7 +171,7 @@ def remove_passages(docs: DataFrame, window: int = 20, joined: bool = False, doc
     are left out."""
     source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
     runs = repeated_passages(source, window).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("x"))
-    marked = source.join(runs, "id", "left").select("id", "text", "x.start", "x.n")
+    marked = source.join(runs.hint("merge"), "id", "left").select("id", "text", "x.start", "x.n")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
