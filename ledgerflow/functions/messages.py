@@ -35,9 +35,12 @@ def parse_json(text: Column | str, schema: T.StructType) -> Column:
 
 def truncate_decimals(c: Column | str, places: int = 5) -> Column:
     """Cut a double toward zero at ``places`` decimals in binary arithmetic,
-    as the producer does, so 0.29 becomes 0.28999."""
-    scale = float(10 ** places)
-    return (_col(c) * scale).try_cast("long") / scale
+    as the producer does, so 0.29 becomes 0.28999. Values too large to have
+    decimals stay as they are; NaN and infinities are null."""
+    value, scale = _col(c), float(10 ** places)
+    scaled = value * scale
+    return (F.when(F.abs(scaled) < 2.0 ** 62, scaled.try_cast("long") / scale)
+            .when(F.abs(value) < float("inf"), value))
 
 
 def encode_json(*cols: Column | str) -> Column:

@@ -65,3 +65,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/ledgerflow/{name}-{uuid.uuid4().hex}"
+
+
+def is_file(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` is a file, on any storage that Spark reads; None if nothing
+    is there. Errors of the storage are raised."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(where).isFile() if files.exists(where) else None

@@ -6,11 +6,10 @@ file-backed topic runs unchanged against the broker."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.schemas import ENVELOPE_SCHEMA
+from ledgerflow.session import is_file
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -41,7 +40,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *,
 
     The file stream source only watches folders, so a single file is streamed
     by watching its folder with a file-name filter. ``single_file`` says which
-    case ``path`` is; when omitted it is detected for local paths only."""
+    case ``path`` is; when omitted the storage is asked."""
     if kafka is not None:
         return spark.readStream.format("kafka").options(**kafka).load()
     if path is None:
@@ -50,7 +49,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if single_file is None:
-        single_file = "://" not in path and os.path.isfile(path)
+        single_file = bool(is_file(spark, path))
     if single_file:
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)
