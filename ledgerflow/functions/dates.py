@@ -10,7 +10,8 @@ from ledgerflow.functions.text import _col
 
 DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
-MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def parse_day_first_date(c: Column | str) -> Column:
@@ -46,6 +47,12 @@ def format_event_time(c: Column | str) -> Column:
     return F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSSS")
 
 
+def utc_hour(c: Column | str) -> Column:
+    """Start of the UTC clock hour that holds a timestamp."""
+    micros = F.unix_micros(_col(c))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+
+
 def utc_day(c: Column | str) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / MICROS_PER_DAY).cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import shared_dir
 
-PART = "_range_part"
+PART, ROW_ID = "_range_part", "_row_id"
 
 
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
@@ -25,12 +25,12 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
 
 def range_slices(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by ``order``, tagged with their slice
-    number, and checkpointed to the shared folder so every later pass sees the
+    number and an id that rises within it, and checkpointed to the shared folder so every later pass sees the
     same slices (and a lost executor does not reshuffle them)."""
     shared_dir(df.sparkSession)
     n = _partition_count(df, partitions)
     sliced = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn(PART, F.spark_partition_id()))
+              .withColumn(PART, F.spark_partition_id()).withColumn(ROW_ID, F.monotonically_increasing_id()))
     return sliced.checkpoint(eager=True)
 
 
@@ -38,14 +38,13 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
     """Add the 1-based place of each row in ``order`` (which should be total),
     numbering 1..count with no gaps."""
-    sliced = range_slices(df, order, partitions).withColumn("_row_id", F.monotonically_increasing_id())
-    sliced = sliced.checkpoint(eager=True)
-    counts = sliced.groupBy(PART).agg(F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first"))
+    sliced = range_slices(df, order, partitions)
+    counts = sliced.groupBy(PART).agg(F.count(F.lit(1)).alias("_n"), F.min(ROW_ID).alias("_first"))
     before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (sliced.join(F.broadcast(offsets.select(PART, "_offset", "_first")), PART)
-            .withColumn(name, (F.col("_offset") + F.col("_row_id") - F.col("_first") + 1).cast("int"))
-            .drop(PART, "_row_id", "_offset", "_first"))
+            .withColumn(name, (F.col("_offset") + F.col(ROW_ID) - F.col("_first") + 1).cast("int"))
+            .drop(PART, ROW_ID, "_offset", "_first"))
 
 
 def running_max_before(sliced: DataFrame, value: Column, order: list[Column],
@@ -59,4 +58,4 @@ def running_max_before(sliced: DataFrame, value: Column, order: list[Column],
     within = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (sliced.join(F.broadcast(carried), PART, "left")
             .withColumn(name, F.greatest(F.col("_carried"), F.max(value).over(within)))
-            .drop("_carried", PART))
+            .drop("_carried", PART, ROW_ID))

@@ -23,14 +23,11 @@ def arrival_windows(tx: DataFrame, delay_seconds: int = 60,
     eventTime, amount, window_start, window_end, watermark (null before the
     first passing message) and ``late`` = window_end <= watermark."""
     order = [F.col(c).asc() for c in ARRIVAL_ORDER]
-    base = tx.select("partition", "offset", "timestamp", "category", "eventTime", "amount",
-                     sales_filter().alias("_passes"))
+    base = tx.select("partition", "offset", "timestamp", "category", "eventTime", "amount").where(sales_filter())
     sliced = range_slices(base, order, partitions)
-    passing_time = F.when(F.col("_passes"), F.col("eventTime"))
-    marked = running_max_before(sliced, passing_time, order, "_max_before")
+    marked = running_max_before(sliced, F.col("eventTime"), order, "_max_before")
     watermark = F.col("_max_before") - F.expr(f"INTERVAL '{int(delay_seconds)}' SECOND")
-    return (marked.where("_passes")
-            .withColumn("watermark", watermark)
+    return (marked.withColumn("watermark", watermark)
             .select("partition", "offset", "category", "eventTime", "amount", "watermark",
                     F.explode(windows_of("eventTime")).alias("w"))
             .select("partition", "offset", "category", "eventTime", "amount",

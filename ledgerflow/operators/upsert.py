@@ -1,8 +1,4 @@
-"""Keyed upsert of a result table, as a set operation.
-
-Stored rows and update rows are tagged with their source and grouped by key in
-one shuffle; per key the update wins, so replaying the same update leaves the
-table unchanged."""
+"""Comparing a keyed table of totals with totals computed anew."""
 
 from __future__ import annotations
 
@@ -10,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert_by_key(stored: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key of either input: the update's values where the key was
-    updated (even a null value), else the stored values."""
-    values = [c for c in stored.columns if c not in key]
-    tagged = (stored.select(*key, *values, F.lit(0).alias("_src"))
-              .unionByName(updates.select(*key, *values, F.lit(1).alias("_src"))))
-    picked = F.max_by(F.struct(*values), F.col("_src")).alias("_row")
-    return tagged.groupBy(*key).agg(picked).select(*key, *[F.col(f"_row.{v}").alias(v) for v in values])
+def differing_totals(stored: DataFrame, current: DataFrame, key: list[str],
+                     tolerance: float = 0.01) -> DataFrame:
+    """Keys on which two tables of totals disagree: ``missing`` from the stored one,
+    ``unsupported`` by the current one, or ``stale`` where both have a total and
+    they differ by more than ``tolerance``, or only one of them is null."""
+    both = (stored.select(*key, F.col("total").alias("stored_total"), F.lit(True).alias("_stored"))
+            .join(current.select(*key, "total", F.lit(True).alias("_current")), key, "full"))
+    agree = F.coalesce(F.abs(F.col("stored_total") - F.col("total")) <= tolerance,
+                       F.col("stored_total").isNull() & F.col("total").isNull())
+    status = (F.when(F.col("_stored").isNull(), "missing").when(F.col("_current").isNull(), "unsupported")
+              .when(~agree, "stale"))
+    return both.select(*key, "stored_total", "total", status.alias("status")).where("status is not null")

@@ -7,14 +7,15 @@ the shuffle; ranking and top-k never pull the whole result into one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import concat_label
+from ledgerflow.functions import concat_label, parse_locale_money, strip_ws
 from ledgerflow.operators.aggregates import order_desc, sum_by, top_k
 from ledgerflow.operators.ordering import with_position
 from ledgerflow.operators.payments import (good_rows, money_rule, quarantined_rows,
                                            type_payments)
+from ledgerflow.schemas import PAYMENT_COLUMNS
 from ledgerflow.sinks.tables import JdbcTarget, overwrite_table, preview
 from ledgerflow.sources.files import read_payment_text
 from ledgerflow.sources.topics import table_path
@@ -133,6 +134,40 @@ def benefit_totals_by_withdrawal_date(spark: SparkSession, tables_dir: str) -> D
     return sum_by(typed, ["day"], "valor", "soma_beneficios", count_alias="n_rows")
 
 
+# ---- both payment years ---------------------------------------------------
+
+def all_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows of both payment years."""
+    later = read_payment_text(spark, table_path(tables_dir, "benefit_payments_2026"))
+    return payments(spark, tables_dir).unionByName(later)
+
+
+def benefit_beneficiary_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beneficiaries with payments in several states, to find people who moved or
+    are paid twice: one row per id and state with the total paid there. Case and
+    white space around a state code do not matter; rows without one are left out."""
+    rows = all_payments(spark, tables_dir).select(
+        "codigo_favorecido", F.upper(strip_ws("uf")).alias("uf"), parse_locale_money("valor_texto").alias("valor"))
+    totals = sum_by(rows.where("uf != ''"), ["codigo_favorecido", "uf"], "valor", "soma_beneficios")
+    # One row per id and state is left here, so an id shared by many rows is small.
+    states = F.count(F.lit(1)).over(Window.partitionBy("codigo_favorecido"))
+    return totals.withColumn("n_states", states).where("n_states > 1")
+
+
+def benefit_repeated_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beneficiaries with several payments for one accrual month: how many rows and
+    how many different lines of the files, and the money of each. Equal numbers of
+    both mean different payments, fewer lines mean a line that was delivered again."""
+    lines = (all_payments(spark, tables_dir).where("mes_competencia is not null")
+             .groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("times")))
+    valor = parse_locale_money("valor_texto")
+    return (lines.groupBy("codigo_favorecido", "mes_competencia")
+            .agg(F.sum("times").alias("n_rows"), F.count(F.lit(1)).alias("n_lines"),
+                 F.sum(valor * F.col("times")).cast("decimal(20,2)").alias("soma_rows"),
+                 F.sum(valor).cast("decimal(20,2)").alias("soma_lines"))
+            .where("n_rows > 1"))
+
+
 # ---- batch jobs -----------------------------------------------------------
 
 def run_benefit_totals(spark: SparkSession, input_path: str, fmt: str = "csv", sep: str = ";",

@@ -15,10 +15,12 @@ from ledgerflow.operators.messages import (card_message_status, encode_transacti
                                            late_arrivals as late_arrival_rows,
                                            parse_transactions)
 from ledgerflow.operators.replay import arrival_order_totals, late_window_drops as dropped_pairs
-from ledgerflow.operators.travel import (DEFAULT_MAX_SPEED_KMH, alerts_per_card, card_pairs,
+from ledgerflow.operators.travel import (DEFAULT_MAX_SPEED_KMH, alerts_per_card, alerts_per_hour, card_pairs,
+                                         compromise_points,
                                          impossible_travel as travel_alerts)
-from ledgerflow.operators.windows import daily_totals
-from ledgerflow.schemas import WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA
+from ledgerflow.operators.upsert import differing_totals
+from ledgerflow.operators.windows import daily_totals, hourly_totals, sliding_window_totals
+from ledgerflow.schemas import ENVELOPE_SCHEMA, WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA
 from ledgerflow.session import new_run_path
 from ledgerflow.sinks.upsert import UpsertLog
 from ledgerflow.sources.topics import read_topic, read_topic_stream, table_path
@@ -27,6 +29,8 @@ from ledgerflow.streaming.jobs import (drain_to_parquet, impossible_travel_strea
 
 TOPIC_TABLE = "card_messages"
 TOTALS_TABLE = "total_transactions"
+#: Backfills write under an epoch of their own, before those of the live job.
+BACKFILL_EPOCH = -2
 
 
 def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,18 +84,41 @@ def transaction_messages_encode(spark: SparkSession, tables_dir: str) -> DataFra
 
 def publish_messages(messages: DataFrame, topic: str, kafka_servers: str | None = None,
                      path: str | None = None) -> None:
-    """Publish ``value`` texts with null keys to a broker topic, or as
-    envelope-shaped files when no broker is given."""
-    out = messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    """Publish ``value`` with null keys to a broker topic or, when no broker is
+    given, as files of a topic that the streaming jobs can read. There a message
+    keeps its partition and offset, and its timestamp if it has one (else now)."""
     if kafka_servers:
-        out.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers) \
-            .option("topic", topic).save()
+        (messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+         .write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
     elif path:
-        out.withColumn("topic", F.lit(topic)).write.mode("append").parquet(path)
+        given = {"key": F.lit(None), "topic": F.lit(topic)}
+        absent = {"timestamp": F.current_timestamp(), "timestampType": F.lit(0)}
+        absent = {name: value for name, value in absent.items() if name not in messages.columns}
+        envelopes = messages.withColumns(given | absent)
+        (envelopes.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA])
+         .write.mode("append").parquet(path))
     else:
         raise ValueError("give kafka_servers or path")
 
 
+def first_usable_messages(envelopes: DataFrame) -> DataFrame:
+    """Messages with a card number and an event time; of redelivered copies (equal
+    bytes) only the one that arrived first."""
+    rest = ["timestamp", "partition", "offset", "topic", "timestampType"]
+    usable = (parse_transactions(envelopes, ["value", *rest])
+              .where(F.col("number").isNotNull() & F.col("eventTime").isNotNull()))
+    return usable.groupBy("value").agg(F.min(F.struct(*rest)).alias("m")).select("value", "m.*")
+
+
+def card_topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the topic again without unusable messages and redelivered copies, and
+    return the new topic as a stream reads it."""
+    path = f"{new_run_path(spark, 'card_topic_replay')}/topic"
+    publish_messages(first_usable_messages(read_topic(spark, table_path(tables_dir, TOPIC_TABLE))),
+                     "transactions", path=path)
+    return drain_to_parquet(spark, read_topic_stream(spark, path), "card_topic_read")
+
+
 # ---- impossible travel ------------------------------------------------------
 
 def card_pairs_within_span(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,6 +144,18 @@ def impossible_travel_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts_per_card(impossible_travel_batch(spark, tables_dir))
 
 
+def card_alert_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card and hour: alerts and the different transactions they lead to, as many
+    in one hour point to a compromised card."""
+    return alerts_per_hour(impossible_travel_batch(spark, tables_dir))
+
+
+def card_compromise_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where cards that later raised alerts had been used before, as likely
+    points where their data were stolen."""
+    return compromise_points(transactions(spark, tables_dir), impossible_travel_cards(spark, tables_dir))
+
+
 def impossible_travel_cosines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts with distance by the clamped spherical law of cosines."""
     return travel_alerts(transactions(spark, tables_dir), DEFAULT_MAX_SPEED_KMH, method="cosines")
@@ -152,6 +191,28 @@ def category_sales_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def backfill_hourly_sales(hourly: DataFrame, table: UpsertLog) -> None:
+    """Upsert hourly totals into the live sales table; doing it again changes nothing."""
+    table.write_epoch(hourly.select(*WINDOW_TOTALS_KEY, "total"), BACKFILL_EPOCH)
+
+
+def category_sales_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly spend per category with its share of the day, over all transactions;
+    the totals are also written into a sales table."""
+    run = new_run_path(spark, "category_sales_hourly")
+    hourly_totals(transactions(spark, tables_dir)).write.parquet(f"{run}/hourly")
+    hourly = spark.read.parquet(f"{run}/hourly")
+    backfill_hourly_sales(hourly, UpsertLog(f"{run}/table", WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA))
+    return hourly
+
+
+def category_totals_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored window totals and totals recomputed from all transactions
+    disagree, to look at before the live table is repaired."""
+    stored = spark.read.parquet(table_path(tables_dir, TOTALS_TABLE))
+    return differing_totals(stored, sliding_window_totals(transactions(spark, tables_dir)), WINDOW_TOTALS_KEY)
+
+
 def category_sales_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window totals as a one-message-per-batch replay in broker order would keep them."""
     return arrival_order_totals(transactions(spark, tables_dir))

@@ -8,22 +8,6 @@ PAYMENT_COLUMNS = [
     "codigo_favorecido", "nome", "data_saque", "valor_texto",
 ]
 
-# The file as text: every field a string, bound by position.
-PAYMENT_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PAYMENT_COLUMNS])
-
-# The typed record: code as int, withdrawal as date, money as decimal(10,2).
-TYPED_PAYMENT_SCHEMA = T.StructType([
-    T.StructField("mes_referencia", T.StringType()),
-    T.StructField("mes_competencia", T.StringType()),
-    T.StructField("uf", T.StringType()),
-    T.StructField("codigo_municipio", T.IntegerType()),
-    T.StructField("municipio", T.StringType()),
-    T.StructField("codigo_favorecido", T.StringType()),
-    T.StructField("nome", T.StringType()),
-    T.StructField("data_saque", T.DateType()),
-    T.StructField("valor", T.DecimalType(10, 2)),
-])
-
 # A topic message as a message broker delivers it.
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -49,17 +33,9 @@ TRANSACTION_JSON_SCHEMA = T.StructType([
     T.StructField("eventTime", T.StringType()),
 ])
 
-TRANSACTION_SCHEMA = T.StructType(
-    TRANSACTION_JSON_SCHEMA.fields[:-1] + [T.StructField("eventTime", T.TimestampType())])
-
 REVIEW_FIELDS = ["cliente", "produto", "opiniao"]
 REVIEW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REVIEW_FIELDS])
 
-LABELLED_REVIEW_SCHEMA = T.StructType([
-    T.StructField("avaliacao", T.StringType()),
-    T.StructField("sentimento", T.BooleanType()),
-])
-
 WINDOW_TOTALS_KEY = ["window_start", "window_end", "category"]
 WINDOW_TOTALS_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),

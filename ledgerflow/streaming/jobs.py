@@ -8,7 +8,8 @@ Shuffle width of a stateful query is fixed once its checkpoint exists, so set
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,22 @@ def review_sentiment_stream(envelopes: DataFrame, model: PipelineModel) -> DataF
     return score_texts(model, reviews, "opiniao").select("cliente", "produto", "opiniao", "nota")
 
 
+#: Keeps state on the executors' disks, so that it may outgrow their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts; they are put back then."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def start(result: DataFrame, *, checkpoint: str,
           sink: str | Callable[[DataFrame, int], None] = "console",
           path: str | None = None, output_mode: str = "append",
@@ -87,7 +104,16 @@ def start(result: DataFrame, *, checkpoint: str,
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with _state_on_disk(result.sparkSession):
+        return writer.start()
+
+
+def ingest_into(envelopes: DataFrame, kind: str, table: str, checkpoint: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Append parsed messages to a lasting parquet table. Started again with the same
+    table and checkpoint it goes on where it was stopped, each message written once."""
+    return start(ingest_stream(envelopes, kind), checkpoint=checkpoint, sink="parquet", path=table,
+                 available_now=available_now)
 
 
 def drain_to_parquet(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
