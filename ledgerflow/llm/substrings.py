@@ -22,7 +22,7 @@ from ledgerflow.llm.graph import _written
 from ledgerflow.llm.text import Words, range_hashes, shingle_hashes, split_words, text_blocks, word_hashes
 
 ANCHOR_WORDS = 8  # longer groups seldom repeat by chance, however large the corpus
-SHARD_SEGMENTS = 20_000
+SHARD_WORDS = 300_000  # words of one index; bounds what a task holds, whatever the window
 _PLACE_BITS = 28
 
 
@@ -119,19 +119,22 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     copies = (shared.join(firsts, ["anchor", "content"]).where(F.struct("id", "start") != F.struct("first.id", "first.start"))
               .select("id", "start", "n"))
 
-    variants = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
-    asked = firsts.join(variants, "anchor").select("anchor", "first.*", "variants")
+    variants = (firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants"),
+                                             F.sum(F.col("first.n") + (window - 1)).alias("words"))
+                .where("variants > 1").drop("variants"))
+    asked = firsts.join(variants, "anchor").select("anchor", "first.*", "words")
 
     def with_text(some: DataFrame) -> DataFrame:
         lists = some.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("x"))
         return docs.join(lists.hint("merge"), "id").select("id", "text", "x.anchor", "x.start", "x.n")
 
-    few = _fetch_words(with_text(asked.where(F.col("variants") <= SHARD_SEGMENTS)), window, single=False)
-    shards = max(1, -(-asked.count() // SHARD_SEGMENTS))
+    few = _fetch_words(with_text(asked.where(F.col("words") <= SHARD_WORDS)), window, single=False)
+    words = asked.agg(F.sum(F.col("n") + (window - 1))).first()[0] or 0
+    shards = max(1, -(-words // SHARD_WORDS))
     partial = (few.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
                .applyInPandas(_search_shard(window), f"id {id_type}, start int, n int"))
     repeats = copies.union(partial)
-    many = asked.where(F.col("variants") > SHARD_SEGMENTS)
+    many = asked.where(F.col("words") > SHARD_WORDS)
     if not many.isEmpty():  # too many segments around one anchor for one index: their windows are joined by content
         windows = _written(_fetch_words(with_text(many), window, single=True).drop("words"), "windows")
         earliest = windows.groupBy("anchor").agg(F.min(F.struct("id", "start")).alias("first"))

@@ -57,8 +57,8 @@ def test_passages_match_a_scan_of_all_windows(docs, empty, monkeypatch):
                 gone[k:k + 20] = [True] * 20
             seen.add(window)
         expected[i] = (" ".join(w for w, g in zip(words, gone) if not g), len(words), sum(gone))
-    for limit in (20_000, 1):  # one index per shard, then windows joined by content
-        monkeypatch.setattr(substrings, "SHARD_SEGMENTS", limit)
+    for limit in (300_000, 1):  # one index per shard, then windows joined by content
+        monkeypatch.setattr(substrings, "SHARD_WORDS", limit)
         found = substrings.remove_passages(docs, joined=True).collect()
         assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in found} == expected
     assert substrings.remove_passages(empty).count() == 0
