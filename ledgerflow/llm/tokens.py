@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers split a text before merging.
 PRE_SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A blank beside other white space, where splitting at single blanks goes wrong.
-_BESIDE_SPACE = re.compile(r" \s|[^\S ] ")
-REMEMBERED = 250_000
+REMEMBERED = 10_000_000  # characters of the words whose ids a process keeps: some 200 MB in all
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -68,6 +66,7 @@ class TokenAutomaton:
         self._build_trie()
         self.known = np.full(1 << 20, -1, np.int64)  # transitions looked up before, by hashed pair
         self.words: dict[str, bytes] = {}            # packed ids of words behind a blank
+        self.held = 0                                # characters of those words
 
     def _build_trie(self) -> None:
         """``step[node, byte]``: the next node, or 0; nodes without children come last."""
@@ -167,8 +166,7 @@ class TokenAutomaton:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of words that each stand behind a blank."""
-        if len(self.words) + len(words) > REMEMBERED:
-            self.words.clear()
+        self.held += sum(map(len, words))
         pieces = [p.encode("utf-8", "replace") for p in PRE_SPLIT.findall("".join([" " + w for w in words]))]
         ids, counts = self.encode_words(pieces)
         ends = np.cumsum(counts)
@@ -183,25 +181,36 @@ class TokenAutomaton:
         Texts are split at single blanks first, so that most words are found among
         those remembered. The rest, and texts with longer white space around a
         blank, are split by the tokenizer's own pattern."""
-        plain: list[list[str]] = []
-        other: list[bytes] = []
-        parts: list[tuple[int, str | int, int, int]] = []  # text, kind or special id, from, to
+        split: list[tuple[int, int | str, list[str]]] = []  # text, special id or first word, further words
         for n, text in enumerate(texts):
             for k, part in enumerate(self._split_special.split(text) if self._split_special else [text]):
                 if k % 2:
-                    parts.append((n, self.special[part], 0, 0))
+                    split.append((n, self.special[part], []))
                 elif part:
-                    first, *rest = [part] if _BESIDE_SPACE.search(part) or part[-1] == " " else part.split(" ")
-                    begin = len(other)
-                    other += [p.encode("utf-8", "replace") for p in PRE_SPLIT.findall(first)]
-                    parts.append((n, "plain", begin, len(other)))
-                    plain.append(rest)
-        needed = set().union(*plain)
-        new = list(needed.difference(self.words))
-        if len(self.words) + len(new) > REMEMBERED:
-            new = list(needed)
+                    first, *rest = part.split(" ")
+                    split.append((n, first, rest))
+        needed = set().union(*(rest for _, _, rest in split))
+        new = needed.difference(self.words)
+        beside_space = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        if self.held + sum(map(len, new)) > REMEMBERED:
+            self.words.clear()
+            self.held, new = 0, needed
+        new = list(new - beside_space)
         if new:
             self._learn(new)
+        plain: list[list[str]] = []
+        other: list[bytes] = []
+        parts: list[tuple[int, str | int, int, int]] = []  # text, kind or special id, from, to
+        for n, first, rest in split:
+            if isinstance(first, int):
+                parts.append((n, first, 0, 0))
+                continue
+            if rest and (first[-1:].isspace() or beside_space and not beside_space.isdisjoint(rest)):
+                first, rest = " ".join([first, *rest]), []
+            begin = len(other)
+            other += [p.encode("utf-8", "replace") for p in PRE_SPLIT.findall(first)]
+            parts.append((n, "plain", begin, len(other)))
+            plain.append(rest)
         ids, counts = self.encode_words(other)
         ends = [0, *np.cumsum(counts).tolist()]
         out: list[list[bytes]] = [[] for _ in texts]
