@@ -5,14 +5,15 @@ from ledgerflow.functions.dates import (format_event_time, parse_day_first_date,
                                         parse_event_time, utc_day, utc_hour)
 from ledgerflow.functions.geo import (EARTH_RADIUS_M, cosines_distance_m, haversine_m,
                                       travel_speed_kmh)
-from ledgerflow.functions.messages import (decode_payload, encode_json, is_json_object,
-                                           parse_json, truncate_decimals)
+from ledgerflow.functions.messages import (decode_payload, encode_json, json_elements,
+                                           json_string, only_object, parse_json,
+                                           truncate_decimals)
 from ledgerflow.functions.money import parse_locale_money, parse_plain_money
 from ledgerflow.functions.text import concat_label, parse_int, strip_ws
 
 __all__ = [
     "EARTH_RADIUS_M", "concat_label", "cosines_distance_m", "decode_payload", "encode_json",
-    "format_event_time", "haversine_m", "is_json_object", "parse_day_first_date",
+    "format_event_time", "haversine_m", "json_elements", "json_string", "only_object", "parse_day_first_date",
     "parse_event_time", "parse_int", "parse_json", "parse_locale_money", "parse_plain_money",
     "strip_ws", "travel_speed_kmh", "truncate_decimals", "utc_day", "utc_hour",
 ]

@@ -17,20 +17,33 @@ def decode_payload(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON object (not junk, empty,
-    truncated, an array or ``null``)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+def parse_json(text: Column | str, schema: T.StructType) -> Column:
+    """JSON text to a struct of ``schema``: names match case-sensitively, a
+    missing or mistyped field is null in that field only and extra fields are
+    ignored. Null if the text is not exactly one JSON object (junk, empty,
+    truncated, an array, ``null``, or anything behind the object). Read string
+    fields with :func:`json_string`."""
+    return only_object(json_elements(text, schema))
 
 
-def parse_json(text: Column | str, schema: T.StructType) -> Column:
-    """JSON text to a struct of ``schema``, permissively: names match
-    case-sensitively, a missing or mistyped field is null in that field only,
-    extra fields are ignored and a value that is not a JSON object (junk,
-    empty, truncated, an array or ``null``) gives null fields. A JSON number
-    in a string field keeps its text. The struct itself may be null; read its
-    fields, and use :func:`is_json_object` where the distinction matters."""
-    return F.from_json(_col(text), schema, JSON_READ_OPTIONS)
+def json_elements(text: Column | str, schema: T.StructType) -> Column:
+    """The text's JSON objects, as an array, with an empty one behind them."""
+    return F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), T.ArrayType(schema), JSON_READ_OPTIONS)
+
+
+def only_object(elements: Column | str) -> Column:
+    """The object of :func:`json_elements` if the text holds that one alone, else null."""
+    return F.get(elements, F.when(F.size(elements) == 2, F.lit(0)))
+
+
+def json_string(text: Column | str, parsed: Column, name: str) -> Column:
+    """String field ``name`` of :func:`parse_json`'s result for ``text``: a string
+    or the text of a number; true, false, arrays and objects are null."""
+    value = parsed.getField(name)
+    # Parsing writes those as text. Only values that look like them are read again, with their types.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_col(text)), f"$.{name}", "variant"))
+    doubtful = value.isin("true", "false") | value.startswith("[") | value.startswith("{")
+    return F.when(~doubtful | kind.eqNullSafe(F.lit("STRING")), value)
 
 
 def truncate_decimals(c: Column | str, places: int = 5) -> Column:

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions import (decode_payload, encode_json, format_event_time,
-                                  is_json_object, parse_event_time, parse_json,
-                                  truncate_decimals)
-from ledgerflow.schemas import (REVIEW_FIELDS, REVIEW_SCHEMA, TRANSACTION_FIELDS,
-                                TRANSACTION_JSON_SCHEMA)
+                                  json_elements, json_string, only_object,
+                                  parse_event_time, truncate_decimals)
+from ledgerflow.schemas import REVIEW_FIELDS, REVIEW_SCHEMA, TRANSACTION_JSON_SCHEMA
 
 ENVELOPE_COLUMNS = ["partition", "offset", "timestamp"]
 
@@ -33,26 +33,37 @@ def parsed_once(envelopes: DataFrame, keep: list[str], columns: list[Column]) ->
 def parse_transactions(envelopes: DataFrame, keep: list[str] = ENVELOPE_COLUMNS) -> DataFrame:
     """Envelope columns ``keep`` plus the seven transaction fields; eventTime
     is read strictly as zoneless UTC time."""
-    tx = parse_json(decode_payload("value"), TRANSACTION_JSON_SCHEMA)
-    fields = [tx.getField(c).alias(c) for c in TRANSACTION_FIELDS[:-1]]
-    event_time = parse_event_time(tx.getField("eventTime")).alias("eventTime")
-    return parsed_once(envelopes, keep, fields + [event_time])
+    return parsed_once(_with_payload(envelopes, TRANSACTION_JSON_SCHEMA), keep, _transaction_columns())
+
+
+def _with_payload(envelopes: DataFrame, schema: T.StructType) -> DataFrame:
+    """Adds the message as text and as parsed. The steps are columns of their own,
+    which Spark does not repeat for each field, so a message is parsed once."""
+    return (envelopes.withColumn("_text", decode_payload("value"))
+            .withColumn("_elements", json_elements("_text", schema))
+            .withColumn("_payload", only_object("_elements")))
+
+
+def _transaction_columns() -> list[Column]:
+    payload = F.col("_payload")
+    fields = [json_string("_text", payload, f.name).alias(f.name) if f.dataType == T.StringType()
+              else payload.getField(f.name).alias(f.name) for f in TRANSACTION_JSON_SCHEMA[:-1]]
+    return [*fields, parse_event_time(payload.getField("eventTime")).alias("eventTime")]
 
 
 def parse_reviews(envelopes: DataFrame, keep: list[str] = ENVELOPE_COLUMNS) -> DataFrame:
     """Envelope columns ``keep`` plus cliente, produto and opiniao as sent
     (escapes decoded, texts otherwise untouched)."""
-    r = parse_json(decode_payload("value"), REVIEW_SCHEMA)
-    return parsed_once(envelopes, keep, [r.getField(c).alias(c) for c in REVIEW_FIELDS])
+    return parsed_once(_with_payload(envelopes, REVIEW_SCHEMA), keep,
+                       [json_string("_text", F.col("_payload"), c).alias(c) for c in REVIEW_FIELDS])
 
 
 def card_message_status(envelopes: DataFrame) -> DataFrame:
     """Parsed transactions plus ``value_text`` and ``reason``: null for a good
     message, else 'unparsable', 'no_number' or 'no_event_time' (first that applies)."""
-    text = decode_payload("value")
-    base = envelopes.select("partition", "offset", "timestamp", text.alias("value_text"),
-                            is_json_object(text).alias("_object"), "value")
-    tx = parse_transactions(base, ["partition", "offset", "timestamp", "value_text", "_object"])
+    tx = parsed_once(_with_payload(envelopes, TRANSACTION_JSON_SCHEMA), ENVELOPE_COLUMNS,
+                     [F.col("_text").alias("value_text"), F.col("_payload").isNotNull().alias("_object"),
+                      *_transaction_columns()])
     reason = (F.when(~F.col("_object"), F.lit("unparsable"))
               .when(F.col("number").isNull(), F.lit("no_number"))
               .when(F.col("eventTime").isNull(), F.lit("no_event_time")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import (concat_label, cosines_distance_m, format_event_time,
                                   haversine_m, parse_day_first_date, parse_event_time, parse_int,
-                                  parse_json, parse_locale_money, parse_plain_money,
+                                  json_string, parse_json, parse_locale_money, parse_plain_money,
                                   travel_speed_kmh, truncate_decimals)
 from ledgerflow.schemas import TRANSACTION_JSON_SCHEMA
 
@@ -126,3 +126,20 @@ def test_json_parse_is_permissive(spark):
     for r in rows[1:9]:
         assert r is None or all(x is None for x in r)
     assert rows[9].lat == -1.5 and rows[9].eventTime == "2021-01-05T19:07:19.3888"
+
+
+def test_only_a_single_json_object_is_parsed(spark):
+    # Made-up payloads with something behind the object.
+    single = '{"number":"A"}'
+    values = [single, f" {single}\n", "{}", f"{single} trailing", single * 2, f"{single},{single}", f"{single}]", f"{single},"]
+    parsed = one_column(spark, values, lambda c: parse_json(c, TRANSACTION_JSON_SCHEMA).isNotNull())
+    assert parsed == [True] * 3 + [False] * 5
+
+
+def test_string_fields_hold_strings_and_numbers_only(spark):
+    # Made-up payloads with mistyped card numbers.
+    cases = {'"A"': "A", "431": "431", '"true"': "true", '"[1]"': "[1]", '"{"': "{", '""': "",
+             "true": None, "false": None, "[1]": None, '{"a":1}': None, "null": None}
+    got = one_column(spark, [f'{{"number":{v},"lat":1.5}}' for v in cases],
+                     lambda c: json_string(c, parse_json(c, TRANSACTION_JSON_SCHEMA), "number"))
+    assert dict(zip(cases, got)) == cases
