@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.graph import _written, components
@@ -23,6 +23,7 @@ from ledgerflow.llm.text import mix, shingle_hashes, split_words, text_blocks, w
 #: Texts at 85 % share none of these keys once in about 10^8 pairs.
 KEYS, KEY_HASHES = 24, 4
 CHUNK = 512
+PIVOTS = 8  # texts of a large cluster that are compared with all others first
 FANOUT = 4
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _FACTORS = mix(np.arange(1, KEYS * KEY_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -135,6 +136,24 @@ def group_texts(sets: list[np.ndarray], share: int) -> np.ndarray:
     return np.array([find(x) for x in range(len(sets))])
 
 
+def _outside_largest(grouped: DataFrame, is_pivot: Column) -> DataFrame:
+    """Ids of the texts outside their cluster's largest group around one pivot."""
+    parts = (grouped.groupBy("root", "chunk", "a")
+             .agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(is_pivot, F.col("id"))).alias("pivots"))
+             .select("root", "chunk", "a", "n", F.explode("pivots").alias("pivot")))
+    sizes = parts.groupBy("root", "pivot").agg(F.sum("n").alias("n"))
+    largest = sizes.groupBy("root").agg(F.max(F.struct("n", "pivot")).alias("of")).select("root", "of.pivot")
+    return (grouped.join(parts.join(largest, ["root", "pivot"]), ["root", "chunk", "a"], "left_anti")
+            .select("id").distinct())
+
+
+def _visits(keyed: DataFrame, apart: DataFrame) -> DataFrame:
+    """(root, chunk, id): the other chunks that hold a key of a text set apart."""
+    holders = keyed.select("key", "root", "chunk").distinct()
+    visitors = keyed.join(apart, "id").select("key", "id", F.col("chunk").alias("own"))
+    return visitors.join(holders, "key").where("chunk != own").select("root", "chunk", "id").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, share: int = 85, width: int = 4, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """Per row: id, ``n_shingles`` and ``component_id``, the smallest id among the
@@ -145,9 +164,10 @@ def near_duplicate_groups(docs: DataFrame, share: int = 85, width: int = 4, doc_
     Ids must be different and not null; rows with a null id are left out.
 
     A cluster larger than a chunk is compared in three steps, so that no task holds
-    it whole and no pair is skipped: every chunk together with the cluster's first
-    text; then all texts not yet grouped with that one against every chunk; then
-    the groups that turned out linked are put together."""
+    it whole: every chunk together with a few texts of the cluster, its pivots; then
+    all texts outside the largest group around a pivot, in blocks no larger than a
+    chunk, against every chunk that holds one of their keys; then the groups that
+    turned out linked are put together."""
     source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
     known = _written(describe_texts(source, width), "shingles")
     first = known.where("same is not null").groupBy("same", "n_shingles").agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
@@ -160,12 +180,13 @@ def near_duplicate_groups(docs: DataFrame, share: int = 85, width: int = 4, doc_
                .withColumn("chunks", F.ceil(F.col("size") / CHUNK).cast("int"))
                .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")))
     members = _written(members.select("root", "chunks", "chunk", "id", "text"), "clusters")
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    pivots = members.where("id = root and chunks > 1").withColumn("chunk", everywhere)
+    is_pivot = (F.col("id") == F.col("root")) | (F.pmod(F.xxhash64("id", F.lit(1)), F.col("chunks") * CHUNK) < PIVOTS)
+    pivots = (members.where("chunks > 1").where(is_pivot)
+              .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
     shards = max(1, -(-members.count() // CHUNK))
     id_type = dict(source.dtypes)["id"]
 
-    def in_chunks(rows: DataFrame) -> DataFrame:
+    def in_groups(rows: DataFrame, *by: str | Column) -> DataFrame:
         def group(shard: pd.DataFrame) -> pd.DataFrame:
             found = []
             for _, part in shard.groupby(["root", "chunk"]):
@@ -175,15 +196,24 @@ def near_duplicate_groups(docs: DataFrame, share: int = 85, width: int = 4, doc_
                 found.append(part[["root", "chunks", "chunk", "id"]].assign(a=ids[group_texts(sets, share)]))
             return pd.concat(found)
 
-        return (rows.groupBy(F.pmod(F.xxhash64("root", "chunk"), F.lit(shards)).alias("shard"))
+        return (rows.groupBy(*by)
                 .applyInPandas(group, f"root {id_type}, chunks int, chunk int, id {id_type}, a {id_type}"))
 
-    grouped = _written(in_chunks(members.unionByName(pivots)), "grouped")
+    shard = F.pmod(F.xxhash64("root", "chunk"), F.lit(shards)).alias("shard")
+    grouped = _written(in_groups(members.unionByName(pivots), shard), "grouped")
     links = grouped.select("a", F.col("id").alias("b"))
-    apart = grouped.where("chunks > 1 and a != root").select("id")
+    apart = _written(_outside_largest(grouped.where("chunks > 1"), is_pivot), "apart")
     if not apart.isEmpty():
-        visitors = members.join(apart, "id").withColumn("chunk", everywhere)
-        links = links.union(in_chunks(members.where("chunks > 1").unionByName(visitors)).select("a", F.col("id").alias("b")))
+        large = members.where("chunks > 1")
+        visits = _written(_visits(large.select("root", "chunk", "id").join(keyed, "id"), apart), "visits")
+        blocks = visits.groupBy("root", "chunk").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("blocks"))
+        visitors = (visits.join(blocks, ["root", "chunk"])
+                    .withColumn("block", F.pmod(F.xxhash64("id", "chunk"), F.col("blocks")).cast("int"))
+                    .join(large.select("id", "chunks", "text").hint("merge"), "id"))
+        hosts = (large.join(blocks, ["root", "chunk"])
+                 .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+        met = in_groups(hosts.unionByName(visitors).drop("blocks"), "root", "chunk", "block")
+        links = links.union(met.select("a", F.col("id").alias("b")))
     roots = components(links).toDF("first", "root")
     classes = first.select("same", "n_shingles", "first").join(roots, "first", "left")
     return (known.select("id", "n_shingles", "same").join(

@@ -94,9 +94,10 @@ def test_repeated_lines_match_a_scan_of_all_runs(docs, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(docs, empty, monkeypatch):
+def groups_by_all_pairs(rows):
+    """id: (shingles, smallest linked id), from a comparison of all pairs."""
     sets = {}
-    for i, text, *_ in corpus():
+    for i, text, *_ in rows:
         words = WORDS.findall((text or "").lower())
         sets[i] = {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
     root = {i: i for i in sets}
@@ -105,13 +106,37 @@ def test_near_duplicates_match_all_pairs(docs, empty, monkeypatch):
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
+    return {i: (len(s), root[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_match_all_pairs(docs, empty, monkeypatch):
+    expected = groups_by_all_pairs(corpus())
     for chunk in (512, 3):  # clusters in one piece, then cut into chunks
         monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
         found = near_duplicates.near_duplicate_groups(docs).collect()
-        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root[i]) for i, s in sets.items()}
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_no_task_compares_a_large_cluster_whole(spark, monkeypatch):
+    rng = random.Random(5)
+    page = [f"w{k}" for k in range(60)]
+    rows = []
+    for i in range(120):  # made-up pages with one template; every sixth is a near copy of an earlier one
+        own = [f"x{rng.random()}" for _ in range(30)]
+        rows.append((i, " ".join(page + own) if i % 6 or not i else rows[rng.randrange(i)][1] + f" {i}"))
+    group_texts = near_duplicates.group_texts
+
+    def bounded(sets, share):
+        assert len(sets) <= 60
+        return group_texts(sets, share)
+
+    monkeypatch.setattr(near_duplicates, "CHUNK", 10)
+    monkeypatch.setattr(near_duplicates, "group_texts", bounded)
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_all_pairs(rows)
+
+
 @pytest.fixture(scope="module")
 def definition():
     return tokens.tokenizer_file()
