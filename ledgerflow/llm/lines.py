@@ -1,17 +1,14 @@
 """Removing repeated runs of lines, with DataFrame operations only.
 
-The corpus is a sequence of line ids, and repeats are found as in a suffix array
-built by prefix doubling. First every line is named by its hash; then the name of
-a run of 2k lines is made of the names of its two halves. Positions that share a
-name form an interval of suffixes with at least that many lines in common. Each
-round drops positions whose run occurs once, so work shrinks quickly. A maximal
-repeated run is the union of the repeated runs of a power of two lines in it, so
-covering those removes it whole, except for its first copy."""
+Lines are named by their hashes, and lines that occur once are dropped. A repeated
+run counts if it holds enough characters. Each of its lines then lies in a shortest
+such run: one that starts at some line and ends as soon as it has enough, or one
+that ends at some line and starts as late as it can. How far these reach depends on
+their own lines only, so all copies of one are found by its name, and covering them
+removes every repeated run whole, whatever its length, except for its first copy."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +35,8 @@ def _document(doc_id: str, text: str) -> Column:
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 50) -> DataFrame:
     """(doc, places): the lines, counted from 0, that repeat earlier ones.
 
-    Blank lines are skipped. A line is a repeat if it lies in a run of 1, 2, 4, ...
-    following lines that hold at least ``min_chars`` characters together and also
+    Blank lines are skipped. A line is a repeat if it lies in a run of following
+    lines, however many, that hold at least ``min_chars`` characters together and also
     start earlier: in a document with a smaller id, or further up in the same."""
     lines = F.transform(F.split(text, "\n"), lambda line, at: F.struct(
         at.alias("at"), F.xxhash64(line).alias("name"), F.length(F.trim(line)).alias("chars")))
@@ -47,19 +44,21 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .select(_document(doc_id, text).alias("doc"), F.posexplode(F.filter(lines, lambda x: x["chars"] > 0)))
             .select("doc", F.col("pos").alias("place"), "col.*"))
     runs = _written(_repeated(_written(runs, "lines")), "line_runs")
-    size, found = 1, []
-    while True:
-        later = (F.col("chars") >= min_chars) & (F.col("first") != F.struct("doc", "place"))
-        found.append(runs.where(later).select("doc", "place", F.lit(size).alias("size")))
-        if size >= min_chars or runs.isEmpty():  # a run of that many lines has enough characters
-            break
-        half = Window.partitionBy("doc").orderBy("place").rangeBetween(size, size)
-        doubled = (runs.withColumn("next", F.first(F.struct("name", "chars")).over(half)).where("next is not null")
-                   .select("doc", "place", F.xxhash64("name", "next.name").alias("name"),
-                           (F.col("chars") + F.col("next.chars")).alias("chars")))
-        runs, size = _written(_repeated(_written(doubled, "doubled")), "line_runs"), 2 * size
-    covered = reduce(DataFrame.unionByName, found).select(
-        "doc", F.explode(F.sequence("place", F.col("place") + F.col("size") - 1)).alias("place"))
+    # Characters up to each line's end; a gap between lines counts as more than a run may span.
+    in_order = Window.partitionBy("doc").orderBy("place")
+    gap = F.when(F.col("place") - F.lag("place").over(in_order) > 1, min_chars).otherwise(0)
+    placed = (runs.select("doc", "place", "name", F.col("chars").cast("long").alias("chars"), gap.alias("gap"))
+              .withColumn("end", F.sum(F.col("chars") + F.col("gap")).over(in_order))
+              .withColumn("begin", F.col("end") - F.col("chars")))
+    onward = Window.partitionBy("doc").orderBy("begin").rangeBetween(0, min_chars - 1)
+    backward = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - min_chars, 0)
+    shortest = [F.struct(F.min("place").over(w).alias("place"), F.count(F.lit(1)).over(w).alias("size"),
+                         F.sum("chars").over(w).alias("chars"), F.xxhash64(F.collect_list("name").over(w)).alias("name"))
+                for w in (onward, backward)]
+    enough = (placed.select("doc", F.array(*shortest).alias("runs")).select("doc", F.inline("runs"))
+              .where(F.col("chars") >= min_chars).drop("chars").distinct())
+    later = _repeated(_written(enough, "runs")).where(F.col("first") != F.struct("doc", "place"))
+    covered = later.select("doc", F.explode(F.sequence("place", (F.col("place") + F.col("size") - 1).cast("int"))).alias("place"))
     return covered.groupBy("doc").agg(F.collect_set("place").alias("places"))
 
 

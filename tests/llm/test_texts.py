@@ -70,11 +70,12 @@ def test_passages_are_cut_with_the_blank_behind(spark):
     assert {r.doc_id: r.text for r in substrings.remove_passages(rows).collect()} == {1: run, 2: "a\n b "}
 
 
-def test_repeated_lines_match_a_scan_of_all_runs(docs, empty):
-    split = {i: (t or "").split("\n") for i, t, *_ in corpus()}
+def lines_by_all_runs(rows):
+    """id: (text left, lines, lines removed), from a scan of runs of every length."""
+    split = {i: (t or "").split("\n") for i, t, *_ in rows}
     full = {i: [k for k, x in enumerate(own) if x.strip(" ")] for i, own in split.items()}
-    gone, size = {i: set() for i in split}, 1
-    while size < 100:
+    gone = {i: set() for i in split}
+    for size in range(1, max(map(len, full.values())) + 1):
         seen = set()
         for i, own in split.items():
             for p in range(len(full[i]) - size + 1):
@@ -84,16 +85,29 @@ def test_repeated_lines_match_a_scan_of_all_runs(docs, empty):
                     if run in seen:
                         gone[i].update(at)
                     seen.add(run)
-        size *= 2
-    found = {r.doc_id: r for r in lines.remove_repeated_lines(docs).collect()}
-    for i, text, *_ in corpus():
-        kept = "\n".join(x for k, x in enumerate(split[i]) if k not in gone[i])
-        assert (found[i].text, found[i].n_lines, found[i].n_removed) == (
-            None if text is None else kept, len(full[i]), len(gone[i]))
-        assert (found[i].id, found[i].part) == ("extra", i)
+    return {i: (None if text is None else "\n".join(x for k, x in enumerate(split[i]) if k not in gone[i]),
+                len(full[i]), len(gone[i])) for i, text, *_ in rows}
+
+
+def test_repeated_lines_match_a_scan_of_all_runs(docs, empty):
+    found = lines.remove_repeated_lines(docs).collect()
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in found} == lines_by_all_runs(corpus())
+    assert all((r.id, r.part) == ("extra", r.doc_id) for r in found)
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_runs_of_any_length_go_whole(spark):
+    a, b, c, d, e, f = "a" * 20, "b" * 20, "c" * 20, "d" * 10, "e" * 10, "f" * 60
+    rng = random.Random(2)
+    parts = [[a, b], [b, c], [a, b, c], ["one", a, b, c], [d, e, f], ["two", d, "", e, f, d], [a, "x", b, c], [a, b, c, a, b, c, a]]
+    parts += [[rng.choice("pqr") * rng.choice([9, 20, 30]) for _ in range(rng.randint(1, 9))] for _ in range(80)]
+    rows = [(i, "\n".join(x)) for i, x in enumerate(parts)]
+    expected = lines_by_all_runs(rows)
+    assert (expected[3][0], expected[5][0]) == ("one", f"two\n\n{d}")
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in found} == expected
+
+
 def groups_by_all_pairs(rows):
     """id: (shingles, smallest linked id), from a comparison of all pairs."""
     sets = {}
