@@ -29,6 +29,19 @@ def _documents(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text, with ``row``: a number of its own that
+    rises with doc_id. Ids that are all different are those numbers themselves."""
+    docs = docs.select(COLUMNS)
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    path = new_run_path(docs.sparkSession, "numbered")
+    (docs.withColumn("version", F.md5("text")).dropDuplicates(["doc_id", "version"])
+     .orderBy(F.col("doc_id").asc_nulls_last(), "version").drop("version")
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
+    return docs.sparkSession.read.parquet(path)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set ``lang`` to the language found; texts without letters and texts in no
     main language go."""
@@ -45,16 +58,18 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates (five-word shingles, 80 percent) the
-    document with the smallest id stays."""
-    first = near_duplicate_groups(docs, share=80, width=5).where("component_id = doc_id").select("doc_id")
-    return docs.select(COLUMNS).join(first.hint("merge"), "doc_id", "left_semi")
+    document with the smallest id stays; of rows equal in id and text, one."""
+    rows = _numbered(docs)
+    first = near_duplicate_groups(rows, share=80, width=5, doc_id="row").where("component_id = row").select("row")
+    return rows.join(first.hint("merge"), "row", "left_semi").select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words that occurred before; documents made of nothing
     else go."""
-    cut = remove_passages(docs, window=50).where("n_removed = 0 or n_removed < n_words")
-    return _documents(docs.select("doc_id", "lang", "source").join(cut.hint("merge"), "doc_id"))
+    rows = _numbered(docs)
+    cut = remove_passages(rows, window=50, doc_id="row").where("n_removed = 0 or n_removed < n_words")
+    return _documents(rows.select("row", "doc_id", "lang", "source").join(cut.hint("merge"), "row"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
