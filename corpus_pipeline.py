@@ -43,11 +43,13 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found; texts without letters and texts in no
-    main language go."""
+    """Set ``lang`` to the language of most words, however mixed the text is; texts
+    without letters go. If no language can be learned, all stay as they are."""
     model = train_language_model(docs)
+    if not model.languages:
+        return docs.select(COLUMNS)
     rows = docs.select(F.struct(*COLUMNS).alias("row"), "text")
-    found = identify_language(rows, model, doc_id="row").where("lang_pred != 'und' and score >= 0.5")
+    found = identify_language(rows, model, doc_id="row").where("lang_pred != 'und'")
     return found.select("row.doc_id", "row.text", F.col("lang_pred").alias("lang"), "row.source", "row.n_chars")
 
 

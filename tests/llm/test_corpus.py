@@ -20,3 +20,15 @@ def test_one_row_stays_for_each_id_and_text(spark):
     assert sorted((r.doc_id, r.text, r.source) for r in cut) == sorted([
         (1, f"{shared} {words('a')}", "from 1"), (1, words("b"), "from 1"), (2, "", "from 2"),
         (3, f"{words('c')} ", "from 3")])
+
+
+def test_mixed_and_unlabelled_documents_stay(spark):
+    parts = {"de": "der Hund und die Katze schlafen nicht ", "en": "the dog with this white house ",
+             "el": "και το σπίτι είναι μεγάλο "}
+    rows = [(i, text * 20, lang, "web", 0) for i, (lang, text) in enumerate(parts.items())]
+    rows += [(3, "".join(text * 5 for text in parts.values()), None, "web", 0), (4, "12 !", None, "web", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert found.keys() == {0, 1, 2, 3} and [found[i] for i in range(3)] == [*parts]
+    unlabelled = docs.withColumn("lang", docs.lang.substr(1, 0)).replace("", None, "lang")
+    assert sorted(corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()) == sorted(unlabelled.collect())
