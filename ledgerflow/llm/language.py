@@ -130,7 +130,7 @@ def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float, chunk: i
     at = padded[:, np.where(real, word, len(scores))].transpose(1, 0, 2)  # (chunk, labels, chunks)
     ranks = [np.flatnonzero(order == k) for k in range(1, per_text.max())]
 
-    own = np.arange(labels, dtype=np.int8)[:, None]
+    own = np.arange(labels, dtype=np.int16)[:, None]
     best = at[0] - (penalty * (1 - np.eye(labels, dtype=np.float32)))[:, :, None]
     for scored in at[1:]:
         np.maximum(best, best.max(1, keepdims=True) - penalty, out=best)
@@ -140,7 +140,7 @@ def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float, chunk: i
         v = (before[:, None, on - 1] + best[:, :, on - 1]).max(0)
         before[:, on] = v - v.max(0)
 
-    came = np.empty(at.shape, np.int8)
+    came = np.empty(at.shape, np.int16)
     v = before.copy()
     for t, scored in enumerate(at):
         top = v.max(0) - penalty
@@ -155,7 +155,7 @@ def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float, chunk: i
         entry = back[entry, columns]
     for on in ranks[::-1]:
         end[on - 1] = entry[end[on], on]
-    out = np.empty(word.shape, np.int8)
+    out = np.empty(word.shape, np.int16)
     for t in range(chunk - 1, -1, -1):
         out[t] = end
         end = came[t][end, columns]

@@ -194,6 +194,12 @@ def test_labels_follow_the_best_path():
             assert abs(max(map(value, itertools.product(range(3), repeat=b - a))) - value(labels[a:b])) < 1e-4
 
 
+def test_labels_of_many_languages():
+    spoken = np.repeat(np.arange(150), 3)
+    scores = np.where(np.arange(150) == spoken[:, None], 9, 0).astype(np.float32)
+    assert language.label_words(scores, np.array([0, 200, 450]), 1.0).tolist() == spoken.tolist()
+
+
 def test_language_and_quality_on_held_out_documents(spark, sf001):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     held = [r for r in language.document_languages(spark, sf001).collect() if r.held_out]
