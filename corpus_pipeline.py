@@ -5,8 +5,8 @@ kept, as (doc_id, text, lang, source, n_chars), and returns such rows again; the
 last returns sequence pieces. ``run`` writes every step's rows to the shared folder
 and reads them back, so a lost executor never repeats earlier steps.
 
-Documents without text pass through the steps that compare texts. Rows with a null
-doc_id are dropped by the near-duplicate step."""
+Documents without text pass through the steps that compare texts. Rows without a
+doc_id are compared like all others, as if their ids were the largest."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
     """One row for each doc_id and text, with ``row``: a number of its own that
     rises with doc_id. Ids that are all different are those numbers themselves."""
     docs = docs.select(COLUMNS)
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
         return docs.withColumn("row", F.col("doc_id"))
     path = new_run_path(docs.sparkSession, "numbered")
     (docs.withColumn("version", F.md5("text")).dropDuplicates(["doc_id", "version"])

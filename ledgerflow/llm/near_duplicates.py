@@ -161,16 +161,17 @@ def near_duplicate_groups(docs: DataFrame, share: int = 85, width: int = 4, doc_
 
     Two texts are linked if their sets of ``width``-word shingles share at least
     ``share`` percent of their union. Texts without words are linked with nothing.
-    Ids must be different and not null; rows with a null id are left out.
+    Ids must be different. A row with a null id is linked with nothing, and its
+    ``component_id`` is null.
 
     A cluster larger than a chunk is compared in three steps, so that no task holds
     it whole: every chunk together with a few texts of the cluster, its pivots; then
     all texts outside the largest group around a pivot, in blocks no larger than a
     chunk, against every chunk that holds one of their keys; then the groups that
     turned out linked are put together."""
-    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
+    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     known = _written(describe_texts(source, width), "shingles")
-    first = known.where("same is not null").groupBy("same", "n_shingles").agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
+    first = known.where("same is not null and id is not null").groupBy("same", "n_shingles").agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
     keyed = first.select(F.col("first").alias("id"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     clusters = components(keyed.join(shared, "key").select("a", F.col("id").alias("b")))
@@ -219,7 +220,7 @@ def near_duplicate_groups(docs: DataFrame, share: int = 85, width: int = 4, doc_
     return (known.select("id", "n_shingles", "same").join(
                 classes.select("same", "n_shingles", F.coalesce("root", "first").alias("component_id")),
                 ["same", "n_shingles"], "left")
-            .select(F.col("id").alias(doc_id), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+            .select(F.col("id").alias(doc_id), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

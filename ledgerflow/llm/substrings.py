@@ -170,10 +170,10 @@ def remove_passages(docs: DataFrame, window: int = 20, joined: bool = False, doc
     A word goes if it lies in ``window`` following words of its text that also start
     earlier, in a text with a smaller id or further up. A word is cut together with
     the blank behind it; ``joined`` gives the words that stay with one space between
-    them instead. A null text is empty. Ids must be different; rows with a null id
-    are left out."""
-    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
-    runs = repeated_passages(source, window).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("x"))
+    them instead. A null text is empty. Ids must be different; the text of a row
+    with a null id stays whole and is not compared."""
+    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    runs = repeated_passages(source.where("id is not null"), window).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("x"))
     marked = source.join(runs.hint("merge"), "id", "left").select("id", "text", "x.start", "x.n")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Steps of the corpus pipeline on small invented documents."""
 
 import corpus_pipeline
+from ledgerflow.llm import near_duplicates, substrings
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -32,3 +33,12 @@ def test_mixed_and_unlabelled_documents_stay(spark):
     assert found.keys() == {0, 1, 2, 3} and [found[i] for i in range(3)] == [*parts]
     unlabelled = docs.withColumn("lang", docs.lang.substr(1, 0)).replace("", None, "lang")
     assert sorted(corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()) == sorted(unlabelled.collect())
+
+
+def test_documents_without_an_id_stay(spark):
+    texts = [(None, words("a")), (None, words("a")), (None, words("b")), (1, words("b")), (2, words("c"))]
+    docs = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in texts], SCHEMA)
+    kept = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.drop_near_duplicates(spark, docs, ""), "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, words("a")), (1, words("b")), (2, words("c"))}
+    assert near_duplicates.near_duplicate_groups(docs).where("doc_id is null and component_id is null").count() == 3
+    assert substrings.remove_passages(docs).where("doc_id is null and n_removed = 0").count() == 3
