@@ -43,7 +43,7 @@ def json_string(text: Column | str, parsed: Column, name: str) -> Column:
     # Parsing writes those as text. Only values that look like them are read again, with their types.
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_col(text)), f"$.{name}", "variant"))
     doubtful = value.isin("true", "false") | value.startswith("[") | value.startswith("{")
-    return F.when(~doubtful | kind.eqNullSafe(F.lit("STRING")), value)
+    return F.when(doubtful, F.when(kind == "STRING", value)).otherwise(value)
 
 
 def truncate_decimals(c: Column | str, places: int = 5) -> Column:

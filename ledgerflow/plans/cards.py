@@ -15,7 +15,7 @@ from ledgerflow.operators.messages import (card_message_status, encode_transacti
                                            late_arrivals as late_arrival_rows,
                                            parse_transactions)
 from ledgerflow.operators.replay import arrival_order_totals, late_window_drops as dropped_pairs
-from ledgerflow.operators.travel import (DEFAULT_MAX_SPEED_KMH, alerts_per_card, alerts_per_hour, card_pairs,
+from ledgerflow.operators.travel import (DEFAULT_MAX_SPEED_KMH, alerts_per_card, alerts_per_hour, busy_cards, card_pairs,
                                          compromise_points,
                                          impossible_travel as travel_alerts)
 from ledgerflow.operators.upsert import differing_totals
@@ -29,8 +29,6 @@ from ledgerflow.streaming.jobs import (drain_to_parquet, impossible_travel_strea
 
 TOPIC_TABLE = "card_messages"
 TOTALS_TABLE = "total_transactions"
-#: Backfills write under an epoch of their own, before those of the live job.
-BACKFILL_EPOCH = -2
 
 
 def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,13 +84,14 @@ def publish_messages(messages: DataFrame, topic: str, kafka_servers: str | None
                      path: str | None = None) -> None:
     """Publish ``value`` with null keys to a broker topic or, when no broker is
     given, as files of a topic that the streaming jobs can read. There a message
-    keeps its partition and offset, and its timestamp if it has one (else now)."""
+    keeps its partition and offset, and its own topic and timestamp if it has them (else
+    ``topic`` and now)."""
     if kafka_servers:
         (messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
          .write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
     elif path:
-        given = {"key": F.lit(None), "topic": F.lit(topic)}
-        absent = {"timestamp": F.current_timestamp(), "timestampType": F.lit(0)}
+        given = {"key": F.lit(None)}
+        absent = {"topic": F.lit(topic), "timestamp": F.current_timestamp(), "timestampType": F.lit(0)}
         absent = {name: value for name, value in absent.items() if name not in messages.columns}
         envelopes = messages.withColumns(given | absent)
         (envelopes.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA])
@@ -128,8 +127,10 @@ def card_pairs_within_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impossible_travel(spark: SparkSession, tables_dir: str,
                       max_speed_kmh: float = DEFAULT_MAX_SPEED_KMH) -> DataFrame:
-    """Run the streaming self-join over the topic and return every alert."""
-    alerts = impossible_travel_stream(_topic_stream(spark, tables_dir), max_speed_kmh)
+    """Run the streaming self-join over the topic and return every alert. A first look
+    at the topic finds the cards that are too busy for one task."""
+    busy = busy_cards(transactions(spark, tables_dir))
+    alerts = impossible_travel_stream(_topic_stream(spark, tables_dir), max_speed_kmh, busy=busy)
     return drain_to_parquet(spark, alerts, "impossible_travel")
 
 
@@ -180,20 +181,42 @@ def category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def _merged_sales(spark: SparkSession, tables_dir: str, run: str) -> UpsertLog:
+    """The existing totals table after the live job has run over the topic."""
+    table = UpsertLog(f"{run}/table", WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA)
+    table.write(spark.read.parquet(table_path(tables_dir, TOTALS_TABLE))
+                .select("window_start", "window_end", "category", "total"))
+    run_sales_upsert(spark, _topic_stream(spark, tables_dir), table, f"{run}/checkpoint").awaitTermination()
+    return table
+
+
 def category_sales_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic through the sales job into the existing totals table
     and return its final content."""
-    run = new_run_path(spark, "category_sales_merge")
-    table = UpsertLog(f"{run}/table", WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA)
-    table.seed(spark.read.parquet(table_path(tables_dir, TOTALS_TABLE))
-               .select("window_start", "window_end", "category", "total"))
+    return _merged_sales(spark, tables_dir, new_run_path(spark, "category_sales_merge")).read(spark)
+
+
+def correct_sales(envelopes: DataFrame, table: UpsertLog) -> None:
+    """Upsert window totals in which redelivered messages (equal bytes) count once.
+    Doing it again changes nothing."""
+    once = envelopes.select("value").distinct()
+    table.write(sliding_window_totals(parse_transactions(once, keep=[])))
+
+
+def category_sales_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live sales table, compacted after the live job has run, then corrected for
+    redelivered messages; where the correction has no total the stored one stays."""
+    run = new_run_path(spark, "category_sales_corrected")
+    table = _merged_sales(spark, tables_dir, run).compacted(spark, f"{run}/compacted")
+    correct_sales(read_topic(spark, table_path(tables_dir, TOPIC_TABLE)), table)
+    # The live job goes on with its checkpoint; what it had written does not come back.
     run_sales_upsert(spark, _topic_stream(spark, tables_dir), table, f"{run}/checkpoint").awaitTermination()
     return table.read(spark)
 
 
 def backfill_hourly_sales(hourly: DataFrame, table: UpsertLog) -> None:
     """Upsert hourly totals into the live sales table; doing it again changes nothing."""
-    table.write_epoch(hourly.select(*WINDOW_TOTALS_KEY, "total"), BACKFILL_EPOCH)
+    table.write(hourly.select(*WINDOW_TOTALS_KEY, "total"))
 
 
 def category_sales_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.plans import cards, reviews
-from ledgerflow.session import new_run_path
+from ledgerflow.session import is_file, new_run_path
 from ledgerflow.sources.topics import read_topic, read_topic_stream, table_path
 from ledgerflow.streaming.jobs import ingest_into
 
 TOPICS = {"transactions": cards.TOPIC_TABLE, "reviews": reviews.TOPIC_TABLE}
+SPOOL_FILES = 4
 
 
 def ingest_audit(source: DataFrame, table: DataFrame) -> DataFrame:
@@ -27,15 +29,35 @@ def ingest_audit(source: DataFrame, table: DataFrame) -> DataFrame:
         F.count_if(F.col("stored") == 0).alias("n_lost"), F.count_if(F.col("stored") > 1).alias("n_repeated"))
 
 
+def spool_topic(source: DataFrame, folder: str, files: int = SPOOL_FILES) -> None:
+    """Lay out a bounded topic as ``files`` files in order of time, which a stream can take
+    one by one. Called again, it adds only the messages that ``folder`` lacks."""
+    spark = source.sparkSession
+    if is_file(spark, folder) is not None:
+        place = ["partition", "offset"]
+        source = source.join(read_topic(spark, folder).select(place), place, "left_anti")
+    source.repartitionByRange(files, "timestamp", "partition", "offset").write.mode("append").parquet(folder)
+
+
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Stop a query as soon as it has committed a micro-batch or found nothing to do."""
+    while query.lastProgress is None and not query.awaitTermination(0.1):
+        pass
+    query.stop()
+
+
 def topic_ingest_audit(spark: SparkSession, tables_dir: str, lasting_dir: str | None = None) -> DataFrame:
     """Ingest both topics into tables below ``lasting_dir`` (a new folder by default),
-    stop each job once and resume it, then compare the tables with the topics."""
+    stop each job after its first micro-batch and resume it from its checkpoint, then
+    compare the tables with the topics."""
     folder = lasting_dir or new_run_path(spark, "topic_ingest")
     found = []
     for kind, name in TOPICS.items():
-        path = table_path(tables_dir, name)
-        job = [read_topic_stream(spark, path), kind, f"{folder}/{kind}/table", f"{folder}/{kind}/checkpoint"]
-        ingest_into(*job).stop()
-        ingest_into(*job).awaitTermination()
-        found.append(ingest_audit(read_topic(spark, path), spark.read.parquet(job[2])))
+        source, own = read_topic(spark, table_path(tables_dir, name)), f"{folder}/{kind}"
+        spool_topic(source, f"{own}/spool")
+        first = read_topic_stream(spark, f"{own}/spool", max_files_per_trigger=1)
+        stop_after_batch(ingest_into(first, kind, f"{own}/table", f"{own}/checkpoint", every="1 day"))
+        rest = read_topic_stream(spark, f"{own}/spool")
+        ingest_into(rest, kind, f"{own}/table", f"{own}/checkpoint").awaitTermination()
+        found.append(ingest_audit(source, spark.read.parquet(f"{own}/table")))
     return found[0].unionByName(found[1])

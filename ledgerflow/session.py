@@ -73,3 +73,10 @@ def is_file(spark: SparkSession, path: str) -> bool | None:
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = where.getFileSystem(spark._jsc.hadoopConfiguration())
     return files.getFileStatus(where).isFile() if files.exists(where) else None
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, on any storage that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where)
+    return [status.getPath().toString() for status in found or []]

@@ -8,7 +8,7 @@ Shuffle width of a stateful query is fixed once its checkpoint exists, so set
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
@@ -48,13 +48,16 @@ def sales_stream(envelopes: DataFrame, watermark: str = SALES_WATERMARK,
 def impossible_travel_stream(envelopes: DataFrame, max_speed_kmh: float = DEFAULT_MAX_SPEED_KMH,
                              watermark: str = JOIN_WATERMARK,
                              span_seconds: int = DEFAULT_SPAN_SECONDS,
-                             method: str = "haversine") -> DataFrame:
+                             method: str = "haversine", busy: Sequence[str] = ()) -> DataFrame:
     """Alerts from a stream-stream self-join. Both sides carry a watermark, and
-    with the join's time bound that lets Spark evict old join state."""
+    with the join's time bound that lets Spark evict old join state.
+
+    The work and state of cards in ``busy`` (see :func:`busy_cards`) are spread over
+    several tasks. Keep that list for as long as the checkpoint lasts."""
     tx = parse_transactions(envelopes)
     left = tx.withWatermark("eventTime", watermark)
     right = tx.withWatermark("eventTime", watermark)
-    return impossible_travel(left, max_speed_kmh, span_seconds, right=right, method=method)
+    return impossible_travel(left, max_speed_kmh, span_seconds, right=right, method=method, busy=busy)
 
 
 def review_sentiment_stream(envelopes: DataFrame, model: PipelineModel) -> DataFrame:
@@ -109,11 +112,12 @@ def start(result: DataFrame, *, checkpoint: str,
 
 
 def ingest_into(envelopes: DataFrame, kind: str, table: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
-    """Append parsed messages to a lasting parquet table. Started again with the same
-    table and checkpoint it goes on where it was stopped, each message written once."""
+                every: str | None = None) -> StreamingQuery:
+    """Append parsed messages to a lasting parquet table: what is there now, or one
+    micro-batch ``every`` so often. Started again with the same table and checkpoint it
+    goes on where it was stopped, each message written once."""
     return start(ingest_stream(envelopes, kind), checkpoint=checkpoint, sink="parquet", path=table,
-                 available_now=available_now)
+                 available_now=every is None, processing_time=every)
 
 
 def drain_to_parquet(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:

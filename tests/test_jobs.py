@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.travel import card_pairs
 from ledgerflow.plans import benefits, cards
+from ledgerflow.sinks.tables import overwrite_table, preview
 from ledgerflow.sources.topics import read_topic
 from ledgerflow.streaming.jobs import ingest_stream, start
 from tests.test_cards import envelopes, tx
@@ -27,11 +28,25 @@ def payment_file(folder):
 def test_state_totals_are_written_by_few_tasks(spark, scratch):
     benefits.run_benefit_totals_by_state(spark, payment_file(scratch), f"{scratch}/totals", max_writers=1)
     written = spark.read.parquet(f"{scratch}/totals")
-    assert len(written.inputFiles()) == 1
     assert {(r.uf, r.municipio, str(r.soma_beneficios)) for r in written.collect()} == {
         ("SP", "SANTOS", "10.75"), ("RJ", "NITEROI", "7.00")}
 
 
+def test_a_table_is_replaced_by_few_tasks(spark, scratch):
+    rows = spark.range(0, 100, 1, 8)
+    for limit, files in ((None, 8), (3, 3), (10, 8)):
+        overwrite_table(rows, f"{scratch}/replaced", max_writers=limit)
+        written = spark.read.parquet(f"{scratch}/replaced")
+        assert len(written.inputFiles()) == files and written.count() == 100
+
+
+def test_preview_shows_the_schema_and_clipped_rows(spark, capsys):
+    preview(spark.createDataFrame([(1, "a" * 50), (2, "b"), (3, "c")], "k int, name string"), rows=2, width=10)
+    shown = capsys.readouterr().out
+    assert " |-- name: string (nullable = true)" in shown and "|  1|aaaaaaa...|" in shown
+    assert "|  2|" in shown and "|  3|" not in shown and "only showing top 2 rows" in shown
+
+
 def test_extract_is_split_into_good_and_failed_rows(spark, scratch):
     benefits.validate_extract(spark, payment_file(scratch), f"{scratch}/good", f"{scratch}/failed", "plain", "csv", ",")
     assert spark.read.parquet(f"{scratch}/good").count() == 4

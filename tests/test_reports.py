@@ -3,13 +3,17 @@
 import datetime as dt
 import json
 from decimal import Decimal
+from glob import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators.upsert import differing_totals
 from ledgerflow.plans import benefits, cards, ingest, reviews
 from ledgerflow.schemas import ENVELOPE_SCHEMA, PAYMENT_COLUMNS, WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA
 from ledgerflow.sinks.upsert import UpsertLog
+from ledgerflow.sources.topics import read_topic_stream
+from ledgerflow.streaming.jobs import ingest_into
 
 MONDAY = dt.datetime(2026, 3, 2, 12)
 
@@ -79,6 +83,19 @@ def test_hourly_sales_and_repeated_backfill(spark, card_tables, scratch):
     moved = table.compacted(spark, f"{scratch}/compacted")
     moved(live, 0)
     assert rows_of(moved.read(spark)) == once
+    cards.backfill_hourly_sales(found.withColumn("total", F.lit(6.0)), moved)  # corrected after compaction
+    moved(live, 0)
+    again = moved.compacted(spark, f"{scratch}/again")
+    assert {r.total for r in again.read(spark).collect() if r.window_end.second == 0} == {6.0}
+    assert rows_of(again.read(spark)) == rows_of(moved.read(spark)) != once
+
+
+def test_sales_corrected_for_redelivered_messages(spark, odd):
+    found = {tuple(r)[:3]: r.total for r in cards.category_sales_corrected(spark, odd).collect()}
+    merged = {tuple(r)[:3]: r.total for r in cards.category_sales_merge(spark, odd).collect()}
+    topic = spark.read.parquet(f"{odd}/card_messages.parquet").dropDuplicates(["value"])
+    corrected = {tuple(r)[:3]: r.total for r in cards.sliding_window_totals(cards.parse_transactions(topic)).collect()}
+    assert found == merged | corrected and found != merged
 
 
 def test_stored_totals_that_disagree(spark):
@@ -111,12 +128,25 @@ def test_interrupted_ingest_is_complete(spark, card_tables):
         found = ingest.topic_ingest_audit(spark, card_tables, f"{card_tables}/lasting")
         assert rows_of(found) == {("transactions", 0, 0, 8, 5, 0, 0), ("transactions", 1, 1, 7, 4, 0, 0),
                                   ("reviews", 0, 0, 2, 2, 0, 0), ("reviews", 1, 1, 1, 1, 0, 0)}
+    commits = sorted(glob(f"{card_tables}/lasting/transactions/checkpoint/commits/[0-9]*"))
+    assert len(commits) >= 2  # the first micro-batch before the stop, the others after it
     table = spark.read.parquet(f"{card_tables}/lasting/reviews/table")
     source = spark.read.parquet(f"{card_tables}/review_messages.parquet")
     damaged = table.where("offset != 0").union(table.where("offset = 1"))
     assert {(r.partition, r.n_lost, r.n_repeated) for r in ingest.ingest_audit(source, damaged).collect()} == {(0, 1, 0), (1, 0, 1)}
 
 
+def test_ingest_stops_partway_and_resumes(spark, card_tables):
+    own = f"{card_tables}/ingest"
+    ingest.spool_topic(spark.read.parquet(f"{card_tables}/card_messages.parquet"), f"{own}/spool", files=3)
+    job = ("transactions", f"{own}/table", f"{own}/checkpoint")
+    one_file = read_topic_stream(spark, f"{own}/spool", max_files_per_trigger=1)
+    ingest.stop_after_batch(ingest_into(one_file, *job, every="1 day"))
+    assert 0 < spark.read.parquet(f"{own}/table").count() < 9
+    ingest_into(one_file, *job).awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(f"{own}/table").collect()) == [*range(9)]
+
+
 def test_scores_by_week_and_word_use_a_saved_model(spark, scratch, monkeypatch):
     labelled = [("muito bom", True), ("bom", True), ("ruim demais", False), ("ruim", False)] * 10
     spark.createDataFrame(labelled, "avaliacao string, sentimento boolean").write.parquet(f"{scratch}/labelled_reviews.parquet")

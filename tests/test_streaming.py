@@ -7,9 +7,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.messages import parse_transactions
+from ledgerflow.operators.travel import busy_cards
 from ledgerflow.sinks.upsert import ReplaceIntoWriter, UpsertLog
-from ledgerflow.sources.topics import read_topic_stream
-from ledgerflow.streaming.jobs import impossible_travel_stream, sales_stream, start
+from ledgerflow.sources.topics import read_topic, read_topic_stream
+from ledgerflow.streaming.jobs import drain_to_parquet, impossible_travel_stream, sales_stream, start
 
 DAY = "2021-01-05"
 
@@ -111,6 +113,21 @@ def test_self_join_script(spark, scratch):
         query.stop()
 
 
+def test_a_busy_card_is_spread_over_tasks(spark, scratch):
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    write_step(spark, src, 0, [sale("x", 1, f"10:00:{k:02d}", str(k), "busy") for k in range(40)] + [
+        sale("x", 1, "10:00:00", "a", "other"), sale("x", 1, "10:01:00", "b", "other")])
+    assert busy_cards(parse_transactions(read_topic(spark, src)), share=0.5) == ["busy"]
+    found = {}
+    for busy in ([], ["busy"]):
+        pairs = impossible_travel_stream(read_topic_stream(spark, src), max_speed_kmh=-1.0, busy=busy)
+        alerts = drain_to_parquet(spark, pairs, "alerts").withColumn("file", F.input_file_name()).collect()
+        found[len(busy)] = {(r.transaction, r.transaction2) for r in alerts}, len({r.file for r in alerts if r.number == "busy"})
+    assert found[0][0] == found[1][0] and len(found[0][0]) == 40 * 39 // 2 + 1
+    assert found[0][1] == 1 < found[1][1]
+
+
 def test_restart_resumes_without_duplicates(spark, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
@@ -126,16 +143,20 @@ def test_restart_resumes_without_duplicates(spark, scratch):
     query.awaitTermination()
     got = {r.window_start.strftime("%H:%M:%S"): r.total for r in table.read(spark).collect()}
     assert got == {"09:59:45": 12.0, "10:00:00": 12.0}
+    assert {w.query for w in table.writes(spark)} == {str(query.id)}
 
 
 def test_upsert_log_replay_is_idempotent(spark, scratch):
     table = UpsertLog(f"{scratch}/t", ["k"])
-    table.seed(spark.createDataFrame([(1, 1.0), (2, 2.0)], "k int, v double"))
+    table.write(spark.createDataFrame([(1, 1.0), (2, 2.0)], "k int, v double"))
     batch = spark.createDataFrame([(2, 20.0), (3, None)], "k int, v double")
     table(batch, 0)
     table(batch, 0)
     assert sorted(map(tuple, table.read(spark).collect()), key=lambda r: r[0]) == \
         [(1, 1.0), (2, 20.0), (3, None)]
+    table.write(batch.where("k = 3").fillna(30.0))
+    table(batch, 0)
+    assert (3, 30.0) in {tuple(r) for r in table.read(spark).collect()}
 
 
 def test_replace_into_writer_with_sqlite(spark, scratch):
