@@ -189,12 +189,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_
                     labels = label_words(word_scores(words, model), words.bounds, penalty)
                     lettered = _word_scripts(words) > 0
                     for d, (a, b) in enumerate(zip(words.bounds, words.bounds[1:])):
+                        if not any(map(str.isalpha, texts[d].decode("utf-8", "replace"))):
+                            continue
                         n = np.bincount(labels[a:b][lettered[a:b]], minlength=len(model.languages))
-                        if not n.any() and any(map(str.isalpha, texts[d].decode("utf-8", "replace"))):
+                        if not n.any():
                             n = np.bincount(labels[a:b], minlength=len(model.languages))
-                        if n.any():
-                            found[d], score[d] = model.languages[n.argmax()], n.max() / n.sum()
-                            parts[d] = _spans(labels[a:b], model.languages)
+                        found[d], score[d] = model.languages[n.argmax()], n.max() / n.sum()
+                        parts[d] = _spans(labels[a:b], model.languages)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), pa.array(found, pa.string()), pa.array(score),
                      pa.array(parts, spans)], [doc_id, "lang_pred", "score", "spans"])

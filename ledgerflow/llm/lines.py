@@ -65,8 +65,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           min_chars: int = 50) -> DataFrame:
     """``docs`` with later copies of repeated line runs (see :func:`repeated_lines`)
-    cut out of ``text``, and two more columns: ``n_lines``, the number of lines that
-    are not blank, and ``n_removed``. A null text stays null; texts without repeats
+    cut out of ``text``, and two more columns, which replace any of these names:
+    ``n_lines``, the number of lines that are not blank, and ``n_removed``. A null text stays null; texts without repeats
     stay as they are, and all rows stay."""
     found = repeated_lines(docs, doc_id, text, min_chars)
     keyed = docs.select(_document(doc_id, text).alias("_doc"), *(F.col(f"`{c}`") for c in docs.columns))
@@ -79,7 +79,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     shorter = F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
     return joined.select(
         *(F.when(F.col("_places").isNull(), F.col(text)).otherwise(shorter).alias(text) if c == text else F.col(f"`{c}`")
-          for c in docs.columns),
+          for c in docs.columns if c not in ("n_lines", "n_removed")),
         F.coalesce(F.size(F.filter(lines, lambda x: ~is_blank(x))), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("n_removed"))
 

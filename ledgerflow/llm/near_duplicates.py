@@ -136,10 +136,24 @@ def group_texts(sets: list[np.ndarray], share: int) -> np.ndarray:
     return np.array([find(x) for x in range(len(sets))])
 
 
-def _outside_largest(grouped: DataFrame, is_pivot: Column) -> DataFrame:
+def rare_shingles(sets: list[np.ndarray], pivots: list[np.ndarray], share: int, least: int) -> list[np.ndarray]:
+    """Of each set as many shingles as a partner of at least ``least`` shingles can lack,
+    and one more; those that fewest ``pivots`` hold come first. Two linked sets have one
+    of them in common, as both are taken in the same order."""
+    known, held = np.unique(np.concatenate(pivots), return_counts=True)
+    found = []
+    for own in sets:
+        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        often = np.where(known[at] == own, held[at], 0)
+        common = max(-(-share * len(own) // 100), -(-share * (len(own) + least) // (100 + share)))
+        found.append(own[np.lexsort((own, often))[:max(1, len(own) + 1 - common)]].view(np.int64))
+    return found
+
+
+def _outside_largest(grouped: DataFrame) -> DataFrame:
     """Ids of the texts outside their cluster's largest group around one pivot."""
     parts = (grouped.groupBy("root", "chunk", "a")
-             .agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(is_pivot, F.col("id"))).alias("pivots"))
+             .agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("is_pivot"), F.col("id"))).alias("pivots"))
              .select("root", "chunk", "a", "n", F.explode("pivots").alias("pivot")))
     sizes = parts.groupBy("root", "pivot").agg(F.sum("n").alias("n"))
     largest = sizes.groupBy("root").agg(F.max(F.struct("n", "pivot")).alias("of")).select("root", "of.pivot")
@@ -147,11 +161,14 @@ def _outside_largest(grouped: DataFrame, is_pivot: Column) -> DataFrame:
             .select("id").distinct())
 
 
-def _visits(keyed: DataFrame, apart: DataFrame) -> DataFrame:
-    """(root, chunk, id): the other chunks that hold a key of a text set apart."""
-    holders = keyed.select("key", "root", "chunk").distinct()
-    visitors = keyed.join(apart, "id").select("key", "id", F.col("chunk").alias("own"))
-    return visitors.join(holders, "key").where("chunk != own").select("root", "chunk", "id").distinct()
+def _visits(grouped: DataFrame, apart: DataFrame) -> DataFrame:
+    """(root, chunk, id): the other chunks that hold a rare shingle of a text set apart."""
+    rare = grouped.select("root", "chunk", "id", F.explode("rare").alias("shingle"))
+    holders = rare.select("root", "shingle", "chunk").distinct()
+    several = holders.groupBy("root", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    visitors = rare.join(apart, "id", "left_semi").join(several, ["root", "shingle"]).withColumnRenamed("chunk", "own")
+    return (visitors.join(holders, ["root", "shingle"]).where("chunk != own")
+            .groupBy("root", "chunk", "id").agg(F.count(F.lit(1))).select("root", "chunk", "id"))
 
 
 def near_duplicate_groups(docs: DataFrame, share: int = 85, width: int = 4, doc_id: str = "doc_id",
@@ -167,8 +184,9 @@ def near_duplicate_groups(docs: DataFrame, share: int = 85, width: int = 4, doc_
     A cluster larger than a chunk is compared in three steps, so that no task holds
     it whole: every chunk together with a few texts of the cluster, its pivots; then
     all texts outside the largest group around a pivot, in blocks no larger than a
-    chunk, against every chunk that holds one of their keys; then the groups that
-    turned out linked are put together."""
+    chunk, against every other chunk that holds one of their rare shingles; then the
+    groups that turned out linked are put together. A copy with many changes of its own
+    has no rare shingle in common with others and meets none of them."""
     source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     known = _written(describe_texts(source, width), "shingles")
     first = known.where("same is not null and id is not null").groupBy("same", "n_shingles").agg(F.min("id").alias("first"), F.first("keys").alias("keys"))
@@ -176,13 +194,14 @@ def near_duplicate_groups(docs: DataFrame, share: int = 85, width: int = 4, doc_
     shared = keyed.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     clusters = components(keyed.join(shared, "key").select("a", F.col("id").alias("b")))
 
-    sizes = clusters.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    sizes = (clusters.join(first.select(F.col("first").alias("node"), "n_shingles"), "node").groupBy("root")
+             .agg(F.count(F.lit(1)).alias("size"), F.min("n_shingles").alias("least")))
     members = (source.join(clusters.withColumnRenamed("node", "id").hint("merge"), "id").join(sizes, "root")
                .withColumn("chunks", F.ceil(F.col("size") / CHUNK).cast("int"))
                .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")))
-    members = _written(members.select("root", "chunks", "chunk", "id", "text"), "clusters")
     is_pivot = (F.col("id") == F.col("root")) | (F.pmod(F.xxhash64("id", F.lit(1)), F.col("chunks") * CHUNK) < PIVOTS)
-    pivots = (members.where("chunks > 1").where(is_pivot)
+    members = _written(members.select("root", "chunks", "chunk", "id", is_pivot.alias("is_pivot"), "least", "text"), "clusters")
+    pivots = (members.where("chunks > 1 and is_pivot")
               .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
     shards = max(1, -(-members.count() // CHUNK))
     id_type = dict(source.dtypes)["id"]
@@ -193,24 +212,26 @@ def near_duplicate_groups(docs: DataFrame, share: int = 85, width: int = 4, doc_
             for _, part in shard.groupby(["root", "chunk"]):
                 part = part.drop_duplicates("id").sort_values("id", ignore_index=True)
                 sets = [s for a, b in text_blocks(pa.array(part["text"], pa.string())) for s in shingle_sets(b, width)]
-                ids = part["id"].to_numpy()
-                found.append(part[["root", "chunks", "chunk", "id"]].assign(a=ids[group_texts(sets, share)]))
+                ids, pivots = part["id"].to_numpy(), np.flatnonzero(part["is_pivot"])
+                split = part["chunks"].iloc[0] > 1 and len(pivots) > 0
+                rare = rare_shingles(sets, [sets[k] for k in pivots], share, part["least"].iloc[0]) if split else [[]] * len(sets)
+                found.append(part[["root", "chunks", "chunk", "id", "is_pivot"]].assign(a=ids[group_texts(sets, share)], rare=rare))
             return pd.concat(found)
 
-        return (rows.groupBy(*by)
-                .applyInPandas(group, f"root {id_type}, chunks int, chunk int, id {id_type}, a {id_type}"))
+        return rows.groupBy(*by).applyInPandas(
+            group, f"root {id_type}, chunks int, chunk int, id {id_type}, is_pivot boolean, a {id_type}, rare array<long>")
 
     shard = F.pmod(F.xxhash64("root", "chunk"), F.lit(shards)).alias("shard")
     grouped = _written(in_groups(members.unionByName(pivots), shard), "grouped")
     links = grouped.select("a", F.col("id").alias("b"))
-    apart = _written(_outside_largest(grouped.where("chunks > 1"), is_pivot), "apart")
+    apart = _written(_outside_largest(grouped.where("chunks > 1")), "apart")
     if not apart.isEmpty():
         large = members.where("chunks > 1")
-        visits = _written(_visits(large.select("root", "chunk", "id").join(keyed, "id"), apart), "visits")
+        visits = _written(_visits(grouped.where("chunks > 1"), apart), "visits")
         blocks = visits.groupBy("root", "chunk").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("blocks"))
         visitors = (visits.join(blocks, ["root", "chunk"])
                     .withColumn("block", F.pmod(F.xxhash64("id", "chunk"), F.col("blocks")).cast("int"))
-                    .join(large.select("id", "chunks", "text").hint("merge"), "id"))
+                    .join(large.select("id", "chunks", "is_pivot", "least", "text").hint("merge"), "id"))
         hosts = (large.join(blocks, ["root", "chunk"])
                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
         met = in_groups(hosts.unionByName(visitors).drop("blocks"), "root", "chunk", "block")

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tokens import compiled, tokenizer_file
+from ledgerflow.llm.tokens import BLOCK_BYTES, compiled, encoded_blocks, row_blocks, tokenizer_file
 from ledgerflow.session import new_run_path
 
 
@@ -28,10 +28,9 @@ def _encode_partition(docs: DataFrame, definition: str, end_id: int, doc_id: str
         kind = np.uint16 if max(len(automaton.labels), end_id + 1) <= 1 << 16 else np.uint32
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                own = batch.slice(at, 200)
-                ids = [np.append(x, end_id).astype(kind)
-                       for x in automaton.encode([t or "" for t in own.column(1).to_pylist()])]
+            for first, found in encoded_blocks(automaton, batch.column(1)):
+                own = batch.slice(first, len(found))
+                ids = [np.append(x, end_id).astype(kind) for x in found]
                 sizes = np.array([len(x) for x in ids], np.int64)
                 begins = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())
@@ -64,8 +63,8 @@ def pack_documents(docs: DataFrame, definition: str, window: int = 2048, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                own = batch.slice(at, 200)
+            for first, end in row_blocks(batch.column(2).to_numpy(), BLOCK_BYTES):
+                own = batch.slice(first, end - first)
                 rows, starts, lengths, places, pieces = [], [], [], [], []
                 for row, (begin, size, raw) in enumerate(zip(*(own.column(k).to_pylist() for k in (1, 2, 3)))):
                     ids = np.frombuffer(raw, np.dtype(f"<u{len(raw) // size}")).astype("<u4")

@@ -105,7 +105,8 @@ def fit(features: np.ndarray, good: np.ndarray, rank: int = 8, epochs: int = 25,
 def train_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         label: str = "quality", max_rows: int = 6_000) -> QualityModel:
     """Learn from documents with a 0/1 label: all, or beyond ``max_rows`` labels an
-    even sample of about that many. Only their features reach Spark's driver."""
+    even sample of about that many. Only their features reach Spark's driver. Without any
+    such document the model scores every text 0.5."""
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label")).where("label in (0, 1)")
     share = max_rows / max(1, known.count())
     if share < 1:
@@ -121,9 +122,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_i
     rows = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
             .join(F.broadcast(known), "doc_id")  # at most about max_rows rows
             .select(F.col("label").cast("int"), "text").mapInArrow(describe, "label int, features binary").toPandas())
-    features = np.array([np.frombuffer(x, np.float32) for x in rows["features"]]).reshape(-1, WORD_SLOTS + len(STATISTICS))
+    size = WORD_SLOTS + len(STATISTICS)
+    features = np.array([np.frombuffer(x, np.float32) for x in rows["features"]]).reshape(-1, size)
     if not len(features):
-        raise ValueError("no labelled document to learn from")
+        even = np.ones(len(STATISTICS), np.float32)
+        return QualityModel(even, even, 0.0, np.zeros(size, np.float32), np.zeros((size, 1), np.float32))
     return fit(features, rows["label"].to_numpy())
 
 

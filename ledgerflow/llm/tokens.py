@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers split a text before merging.
 PRE_SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 10_000_000  # characters of the words whose ids a process keeps: some 200 MB in all
+REMEMBERED = 7_000_000  # characters of the words whose ids a process keeps: some 140 MB in all
+BLOCK_BYTES = 1 << 20   # of texts encoded together
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -36,6 +38,20 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
+def arc_labels(spec: dict) -> list[bytes]:
+    """What each token id of a tokenizer file spells."""
+    to_byte = _byte_of_char()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    vocabulary = spec["model"]["vocab"]
+    labels = [b""] * (1 + max([*vocabulary.values(), *special.values()]))
+    for token, i in vocabulary.items():
+        if token not in special:
+            labels[i] = bytes(map(to_byte.__getitem__, token))
+    for token, i in special.items():
+        labels[i] = token.encode()
+    return labels
+
+
 class TokenAutomaton:
     """Compiled from the text of a byte-level BPE tokenizer file."""
 
@@ -44,15 +60,9 @@ class TokenAutomaton:
         model, split = spec["model"], spec["pre_tokenizer"]
         if (model["type"], split["type"], spec["normalizer"]) != ("BPE", "ByteLevel", None) or split["add_prefix_space"]:
             raise ValueError("only plain byte-level BPE tokenizers are supported")
-        to_byte = _byte_of_char()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        size = 1 + max([*model["vocab"].values(), *self.special.values()])
-        self.labels = [b""] * size
-        for token, i in model["vocab"].items():
-            if token not in self.special:
-                self.labels[i] = bytes(map(to_byte.__getitem__, token))
-        for token, i in self.special.items():
-            self.labels[i] = token.encode()
+        self.labels = arc_labels(spec)
+        size = len(self.labels)
         self.ids = {label: i for i, label in enumerate(self.labels) if i not in self.special.values()}
         self._split_special = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
 
@@ -223,9 +233,6 @@ class TokenAutomaton:
                 out[n].append(np.int32(kind).tobytes())
         return [np.frombuffer(b"".join(x), np.int32) for x in out]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.labels.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
 
 def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """Text of a tokenizer file; its folder defaults to TOKENIZER_DIR."""
@@ -245,6 +252,21 @@ def compiled(definition: str) -> TokenAutomaton:
     return _COMPILED[key]
 
 
+def row_blocks(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Runs of rows, from and to, whose ``sizes`` add up to about ``limit``; a larger
+    row goes alone."""
+    block = np.cumsum(sizes) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)]
+    return ((a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def encoded_blocks(automaton: TokenAutomaton, texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Token ids of a column's texts, null as empty, as (first row, ids of each)."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    for a, b in row_blocks(sizes, BLOCK_BYTES):
+        yield a, automaton.encode([t or "" for t in texts.slice(a, b - a).to_pylist()])
+
+
 def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: its id and ``ids``, the token ids of its whole text (none for a
     null or empty text). ``definition`` is the text of a tokenizer file."""
@@ -254,12 +276,11 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = compiled(shared.value)
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                ids = automaton.encode([t or "" for t in part.column(1).to_pylist()])
+            for first, ids in encoded_blocks(automaton, batch.column(1)):
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(ids))], [doc_id, "ids"])
+                    [batch.column(0).slice(first, len(ids)), pa.ListArray.from_arrays(offsets, np.concatenate(ids))],
+                    [doc_id, "ids"])
 
     return docs.select(doc_id, text).mapInArrow(encode, f"`{doc_id}` {id_type}, ids array<int>")
 
@@ -270,13 +291,14 @@ def decode_ids(encoded: DataFrame, definition: str, ids: str = "ids", text: str
     kept = [c for c in encoded.columns if c not in (ids, text)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = compiled(shared.value)
+        labels = arc_labels(json.loads(shared.value))
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                lists = part.column(len(kept))
-                values, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-                texts = [automaton.decode(values[a:b]) for a, b in zip([0, *ends], ends)]
+            sizes = batch.column(len(kept)).value_lengths().fill_null(0).to_numpy()
+            for first, end in row_blocks(sizes, BLOCK_BYTES):
+                part = batch.slice(first, end - first)
+                values, ends = part.column(len(kept)).flatten().to_numpy(), np.cumsum(sizes[first:end])
+                texts = [b"".join(map(labels.__getitem__, values[a:b].tolist())).decode("utf-8", "replace")
+                         for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], [*kept, text])
 
     source = encoded.select(*kept, ids)

@@ -210,7 +210,30 @@ def test_language_and_quality_on_held_out_documents(spark, sf001):
 
 
 def test_language_of_texts_without_letters(spark):
-    rows = spark.createDataFrame([(1, "der und die", "de"), (2, "the of and", "en"), (3, "12 !", None), (4, None, None)],
+    rows = spark.createDataFrame([(1, "der und die", "de"), (2, "the of and", "en"), (3, "12 !", None), (4, None, None),
+                                  (5, "3 × 4", None), (6, "٣٤ ؟", None), (7, "。。", None)],
                                  "doc_id long, text string, lang string")
     found = language.identify_language(rows, language.train_language_model(rows)).collect()
-    assert {r.doc_id: r.lang_pred for r in found} == {1: "de", 2: "en", 3: "und", 4: "und"}
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "de", 2: "en", **{k: "und" for k in range(3, 8)}}
+
+
+def test_models_without_any_document(spark, empty):
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    rows = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    model = quality.train_quality_model(empty, labels)
+    assert [r.score for r in quality.score_quality(rows, model).collect()] == [0.5, 0.5]
+    assert quality.score_quality(empty, model).count() == 0
+    assert language.identify_language(empty, language.train_language_model(empty.selectExpr("*", "id lang"))).count() == 0
+
+
+def test_score_counts_every_pair_of_features():
+    rng = np.random.default_rng(2)
+    size = quality.WORD_SLOTS + len(quality.STATISTICS)
+    few = rng.choice(size, 12, replace=False)
+    x = np.zeros((3, size), np.float32)
+    x[:, few] = rng.normal(size=(3, 12))
+    zeros, factors = np.zeros(len(quality.STATISTICS), np.float32), rng.normal(0, 0.3, (size, 4)).astype(np.float32)
+    model = quality.QualityModel(zeros, zeros + 1, 0.2, rng.normal(size=size).astype(np.float32), factors)
+    for row, score in zip(x, model.score(x)):
+        pairs = sum(row[i] * row[j] * factors[i] @ factors[j] for k, i in enumerate(few) for j in few[:k])
+        assert abs(score - 1 / (1 + np.exp(-(0.2 + row @ model.linear + pairs)))) < 1e-4
