@@ -1,11 +1,13 @@
 """Removing repeated runs of lines, with DataFrame operations only.
 
-Lines are named by their hashes, and lines that occur once are dropped. A repeated
-run counts if it holds enough characters. Each of its lines then lies in a shortest
-such run: one that starts at some line and ends as soon as it has enough, or one
-that ends at some line and starts as late as it can. How far these reach depends on
-their own lines only, so all copies of one are found by its name, and covering them
-removes every repeated run whole, whatever its length, except for its first copy."""
+Lines are named by their hashes, and lines that occur once are dropped. Each of the
+others begins a suffix of its document. Prefix doubling names the first 1, 2, 4, ...
+lines of every suffix, each name from two of half the length, and two such names that
+overlap name a run of any length. Suffixes that agree in so many lines that these hold
+enough characters lie side by side in a suffix array, as one interval of common
+prefixes; equal names find the same intervals without sorting. The same is done from
+each line backward, for the last lines of a run. What both cover is every repeated run
+that holds enough characters, whole, whatever its length; its first copy stays."""
 
 from __future__ import annotations
 
@@ -50,13 +52,25 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     placed = (runs.select("doc", "place", "name", F.col("chars").cast("long").alias("chars"), gap.alias("gap"))
               .withColumn("end", F.sum(F.col("chars") + F.col("gap")).over(in_order))
               .withColumn("begin", F.col("end") - F.col("chars")))
+    levels = range(min_chars.bit_length())  # a run with just enough characters has no more lines than characters
+    placed = placed.withColumns({"first0": F.col("name"), "last0": F.col("name")})
+    for k in levels[1:]:
+        half = 1 << k - 1
+        placed = placed.withColumns({
+            f"first{k}": F.xxhash64(f"first{k - 1}", F.lead(f"first{k - 1}", half).over(in_order)),
+            f"last{k}": F.xxhash64(F.lag(f"last{k - 1}", half).over(in_order), f"last{k - 1}")})
+    placed = placed.select("doc", "place", "chars", "begin", "end", F.array(*(f"first{k}" for k in levels)).alias("first"),
+                           F.array(*(f"last{k}" for k in levels)).alias("last"))
     onward = Window.partitionBy("doc").orderBy("begin").rangeBetween(0, min_chars - 1)
     backward = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - min_chars, 0)
-    shortest = [F.struct(F.min("place").over(w).alias("place"), F.count(F.lit(1)).over(w).alias("size"),
-                         F.sum("chars").over(w).alias("chars"), F.xxhash64(F.collect_list("name").over(w)).alias("name"))
-                for w in (onward, backward)]
+    shortest = [F.struct(F.first("place").over(w).alias("place"), F.count(F.lit(1)).over(w).alias("size"),
+                         F.sum("chars").over(w).alias("chars"), F.first("first").over(w).alias("first"),
+                         F.last("last").over(w).alias("last")) for w in (onward, backward)]
+    level = F.floor(F.log2("size")).cast("int")
     enough = (placed.select("doc", F.array(*shortest).alias("runs")).select("doc", F.inline("runs"))
-              .where(F.col("chars") >= min_chars).drop("chars").distinct())
+              .where(F.col("chars") >= min_chars)
+              .select("doc", "place", "size", F.xxhash64("size", F.get("first", level), F.get("last", level)).alias("name"))
+              .distinct())
     later = _repeated(_written(enough, "runs")).where(F.col("first") != F.struct("doc", "place"))
     covered = later.select("doc", F.explode(F.sequence("place", (F.col("place") + F.col("size") - 1).cast("int"))).alias("place"))
     return covered.groupBy("doc").agg(F.collect_set("place").alias("places"))
