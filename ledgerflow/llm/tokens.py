@@ -287,11 +287,11 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
 
 def decode_ids(encoded: DataFrame, definition: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """All columns but ``ids``, and ``text``: what the ids spell ('' for none or null)."""
-    shared = encoded.sparkSession.sparkContext.broadcast(definition)
+    shared = encoded.sparkSession.sparkContext.broadcast(arc_labels(json.loads(definition)))
     kept = [c for c in encoded.columns if c not in (ids, text)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = arc_labels(json.loads(shared.value))
+        labels = shared.value
         for batch in batches:
             sizes = batch.column(len(kept)).value_lengths().fill_null(0).to_numpy()
             for first, end in row_blocks(sizes, BLOCK_BYTES):
