@@ -87,7 +87,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
                    least_bytes: int = 100, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one record per page under ``path``. Among equal payloads of at least
     ``least_bytes`` the one with the smallest id is kept, the others refer to it.
-    A null payload is empty."""
+    A null payload is empty. Rows that repeat an id get a record each."""
     rows = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"),
                         F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
@@ -164,6 +164,39 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read, schema)
 
 
+def write_record_map(spark: SparkSession, archives: str, path: str) -> None:
+    """Store the place of every record under ``archives``: page_id, file, frame and offset
+    in the frame, in order of page_id, so that a search for few ids reads little of it."""
+    places = read_archives(spark, archives, payloads=False).select("page_id", "file", "frame", "offset")
+    places.repartitionByRange("page_id").sortWithinPartitions("page_id").write.parquet(path)
+
+
+def read_pages(record_map: DataFrame, page_ids: list[str]) -> DataFrame:
+    """The records of some pages: page_id, record_type, refers_to and payload (empty for
+    a revisit). Only files that hold one of them are read, and of these only the frames
+    that do are unpacked. Unknown ids give no row, repeated ones as many as were stored."""
+    places: dict[str, list[tuple[int, int]]] = {}
+    for r in record_map.where(F.col("page_id").isin(page_ids)).collect():
+        places.setdefault(r.file, []).append((r.frame, r.offset))
+    names = ["page_id", "record_type", "refers_to", "payload"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n in range(len(batch)):
+                bundle = pa.BufferReader(batch.column(1)[n].as_buffer())
+                found = [read_record(bundle, *place) for place in places[batch.column(0)[n].as_py()]]
+                rows = [(fields["WARC-Record-ID"][10:-1], fields["WARC-Type"],
+                         fields.get("WARC-Refers-To", "")[10:-1] or None, payload) for fields, payload in found]
+                types = [pa.string(), pa.string(), pa.string(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    schema = "page_id string, record_type string, refers_to string, payload binary"
+    spark = record_map.sparkSession
+    if not places:
+        return spark.createDataFrame([], schema)
+    return spark.read.format("binaryFile").load(sorted(places)).select("path", "content").mapInArrow(read, schema)
+
+
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page, then read the archives back: size, digest and kind of
     each page's record."""

@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import archives, fm_index, graph, neighbours, topk
 
@@ -78,3 +79,34 @@ def test_archives_round_trip(spark, scratch, monkeypatch):
             f.seek(0)
             assert zstandard.ZstdDecompressor().stream_reader(f, read_across_frames=True).read(8) == b"WARC/1.1"
         assert fields["WARC-Record-ID"] == f"<urn:page:{i}>" and stored == (b"" if i in (5, 9) else payload)
+
+
+def test_one_page_is_read_by_unpacking_one_frame(spark, scratch, monkeypatch):
+    monkeypatch.setattr(archives, "FRAME_BYTES", 2000)
+    pages = spark.createDataFrame([(k, "u", f"{k} " * 100) for k in range(60)], "page_id long, url string, html string")
+    archives.write_archives(pages.coalesce(1), f"{scratch}/warc")
+    archives.write_record_map(spark, f"{scratch}/warc", f"{scratch}/map")
+    places = spark.read.parquet(f"{scratch}/map")
+    found = archives.read_pages(places, ["7", "41", "unknown"]).collect()
+    assert {(r.page_id, r.record_type, r.refers_to, bytes(r.payload)) for r in found} == {
+        (str(k), "response", None, f"{k} ".encode() * 100) for k in (7, 41)}
+    assert archives.read_pages(places, ["unknown"]).count() == 0
+    # The same bundle, deliberately corrupted for the test in every frame but the one that holds page 7.
+    place = places.where("page_id = 7").first()
+    with open(place.file.removeprefix("file:"), "rb") as bundle:
+        content, parts = bytearray(bundle.read()), archives.frames(bundle)
+    for k, (position, size) in enumerate(parts):
+        if k != place.frame:
+            content[position:position + size] = bytes(size)
+    assert len(parts) > 3
+    with open(f"{scratch}/damaged", "wb") as out:
+        out.write(content)
+    moved = places.withColumn("file", F.lit(f"file:{scratch}/damaged"))
+    assert [bytes(r.payload) for r in archives.read_pages(moved, ["7"]).collect()] == [b"7 " * 100]
+
+
+def test_searches_and_archives_of_empty_tables(spark, scratch):
+    none = spark.createDataFrame([], "id long, vector array<long>")
+    assert topk.largest_products(none, none, k=10).count() == 0
+    archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
+    assert archives.read_archives(spark, f"{scratch}/none").count() == 0
