@@ -52,11 +52,11 @@ def test_day_first_date(spark):
 
 def test_event_time(spark):
     cases = {
-        "2021-01-05T19:07:19.3888": dt.datetime(2021, 1, 5, 19, 7, 19, 388800),
-        "2021-01-05T19:07:19": dt.datetime(2021, 1, 5, 19, 7, 19),
-        "2021-01-05T19:07:19.1234567": dt.datetime(2021, 1, 5, 19, 7, 19, 123456),
-        "05/01/2021 19:07:19": None, "2021-01-05 19:07:19": None, "2021-02-30T00:00:00": None,
-        "2021-01-05T19:07:60": None, "2021-01-05T19:07:19Z": None, None: None,
+        "2026-03-04T08:15:19.6421": dt.datetime(2026, 3, 4, 8, 15, 19, 642100),
+        "2026-03-04T08:15:19": dt.datetime(2026, 3, 4, 8, 15, 19),
+        "2026-03-04T08:15:19.1234567": dt.datetime(2026, 3, 4, 8, 15, 19, 123456),
+        "04/03/2026 08:15:19": None, "2026-03-04 08:15:19": None, "2026-02-30T00:00:00": None,
+        "2026-03-04T08:15:60": None, "2026-03-04T08:15:19Z": None, None: None,
     }
     df = spark.createDataFrame([(v,) for v in cases], "v string")
     got = [r[0] for r in df.select(F.date_format(parse_event_time("v"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).collect()]
@@ -65,9 +65,9 @@ def test_event_time(spark):
 
 
 def test_format_event_time_truncates(spark):
-    df = spark.createDataFrame([("2021-01-05T19:07:19.388899",)], "v string")
+    df = spark.createDataFrame([("2026-03-04T08:15:19.642199",)], "v string")
     got = df.select(format_event_time(parse_event_time("v"))).first()[0]
-    assert got == "2021-01-05T19:07:19.3888"
+    assert got == "2026-03-04T08:15:19.6421"
 
 
 def test_truncate_decimals(spark):
@@ -119,13 +119,13 @@ def test_json_parse_is_permissive(spark):
     values = ['{"transaction":431,"amount":"x","category":"pets"}',
               '{"Transaction":"1","z":1,"amount":"1.5"}', "junk", "", "[1]",
               '{"transaction":"1","number":"2', "null", None, '{"amount":NaN}',
-              '{"lat": -1.5, "eventTime": "2021-01-05T19:07:19.3888", "extra": true}']
+              '{"lat": -1.5, "eventTime": "2026-03-04T08:15:19.6421", "extra": true}']
     df = spark.createDataFrame([(v,) for v in values], "v string")
     rows = [r[0] for r in df.select(parse_json("v", TRANSACTION_JSON_SCHEMA)).collect()]
     assert rows[0].transaction == "431" and rows[0].amount is None and rows[0].category == "pets"
     for r in rows[1:9]:
         assert r is None or all(x is None for x in r)
-    assert rows[9].lat == -1.5 and rows[9].eventTime == "2021-01-05T19:07:19.3888"
+    assert rows[9].lat == -1.5 and rows[9].eventTime == "2026-03-04T08:15:19.6421"
 
 
 def test_only_a_single_json_object_is_parsed(spark):

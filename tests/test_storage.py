@@ -25,5 +25,5 @@ def test_unreachable_totals_table_is_an_error(spark, scratch):
 def test_large_amounts_and_times_with_a_line_break(spark):
     row = spark.range(1).select(
         truncate_decimals(F.lit(1e15)).alias("large"), truncate_decimals(F.lit(0.29)).alias("small"),
-        parse_event_time(F.lit("2026-01-02T19:07:19\n")).alias("broken")).first()
+        parse_event_time(F.lit("2026-01-02T08:15:19\n")).alias("broken")).first()
     assert (row.large, row.small, row.broken) == (1e15, 0.28999, None)
