@@ -31,6 +31,20 @@ def test_largest_products_are_exact(spark, vectors):
     assert got == expected
 
 
+def test_short_vectors_are_skipped_by_whole_bands(spark):
+    rng = np.random.default_rng(4)
+    x = (rng.normal(size=(3200, 8)) * 1000 / (1 + np.arange(3200)[:, None] // 100)).astype(np.int64)
+    df = topk.with_lengths(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<long>"))
+    visited = {}
+    for rows in (400, 100):
+        banded, bands = topk.length_bands(df, rows)
+        longest = np.array([r.id for r in banded.where("band = 0").collect()])
+        least = [(q, int(np.sort(x[longest] @ x[q])[-10])) for q in range(0, 3200, 100)]
+        asked = df.join(spark.createDataFrame(least, "id long, least long"), "id")
+        visited[len(bands)] = topk.visited_bands(asked, bands).count() / len(least)
+    assert set(visited) == {8, 32} and visited[8] < 4 and visited[32] < 12
+
+
 def test_neighbour_graph_finds_most_neighbours(spark):
     x = np.random.default_rng(3).normal(size=(1500, 16)).astype(np.float32)
     x[::4] = x[0]
