@@ -103,3 +103,43 @@ SELECT data_saque AS day, CAST(sum(valor) AS DECIMAL(20,2)) AS soma_beneficios,
        count(*) AS n_rows
 FROM ({BENEFIT_PAYMENTS_TYPED_SQL}) t
 GROUP BY data_saque"""
+
+_BOTH_YEARS = f"""
+SELECT 2025 AS year, * FROM ({BENEFIT_PAYMENTS_TYPED_SQL}) a
+UNION ALL SELECT 2026, * FROM ({_typed("benefit_payments_2026", _LOCALE_INPUT)}) b"""
+
+BENEFICIARY_HISTORY_SQL = f"""
+WITH months AS (
+  SELECT codigo_favorecido, mes_referencia, list(DISTINCT codigo_municipio ORDER BY codigo_municipio) AS municipios
+  FROM ({_BOTH_YEARS}) t WHERE codigo_municipio IS NOT NULL GROUP BY ALL),
+marked AS (
+  SELECT *, CASE WHEN municipios IS DISTINCT FROM lag(municipios) OVER (
+    PARTITION BY codigo_favorecido ORDER BY mes_referencia) THEN 1 ELSE 0 END AS moved FROM months),
+periods AS (
+  SELECT *, sum(moved) OVER (PARTITION BY codigo_favorecido ORDER BY mes_referencia) AS period FROM marked)
+SELECT codigo_favorecido, min(mes_referencia) AS first_month, max(mes_referencia) AS last_month,
+       count(*) AS n_months, any_value(municipios) AS municipios
+FROM periods GROUP BY codigo_favorecido, period"""
+
+
+def _usual(field: str) -> str:
+    text = f"upper({_STRIP.format(c=field)})"
+    return f"""(SELECT codigo_municipio, arg_min(name, (-n, name)) AS name FROM (
+      SELECT codigo_municipio, {text} AS name, count(*) AS n FROM both_years
+      WHERE {text} <> '' GROUP BY ALL) c GROUP BY codigo_municipio)"""
+
+
+BENEFIT_MUNICIPALITY_CHANGES_SQL = f"""
+WITH both_years AS ({_BOTH_YEARS}),
+totals AS (
+  SELECT codigo_municipio, sum(valor) FILTER (year = 2025) AS a, sum(valor) FILTER (year = 2026) AS b,
+         count(DISTINCT codigo_favorecido) FILTER (year = 2025) AS n_2025,
+         count(DISTINCT codigo_favorecido) FILTER (year = 2026) AS n_2026,
+         count(DISTINCT codigo_favorecido) AS n_any
+  FROM both_years GROUP BY codigo_municipio)
+SELECT t.codigo_municipio, u.name AS uf, m.name AS municipio,
+       CAST(a AS DECIMAL(20,2)) AS soma_2025, CAST(b AS DECIMAL(20,2)) AS soma_2026,
+       CAST(coalesce(b, 0) - coalesce(a, 0) AS DECIMAL(21,2)) AS change,
+       n_2025, n_2026, n_2025 + n_2026 - n_any AS n_both
+FROM totals t LEFT JOIN {_usual("uf")} u ON u.codigo_municipio = t.codigo_municipio
+LEFT JOIN {_usual("municipio")} m ON m.codigo_municipio = t.codigo_municipio"""

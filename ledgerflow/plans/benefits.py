@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import concat_label, parse_locale_money, strip_ws
 from ledgerflow.operators.aggregates import order_desc, sum_by, top_k
+from ledgerflow.operators.beneficiaries import (HISTORY_KEY, HISTORY_SCHEMA, extend_history, municipality_changes,
+                                                municipality_periods)
 from ledgerflow.operators.ordering import with_position
 from ledgerflow.operators.payments import (good_rows, money_rule, quarantined_rows,
                                            type_payments)
 from ledgerflow.schemas import PAYMENT_COLUMNS
+from ledgerflow.session import new_run_path
 from ledgerflow.sinks.tables import JdbcTarget, overwrite_table, preview
+from ledgerflow.sinks.upsert import UpsertLog
 from ledgerflow.sources.files import read_payment_text
 from ledgerflow.sources.topics import table_path
 
@@ -136,10 +140,31 @@ def benefit_totals_by_withdrawal_date(spark: SparkSession, tables_dir: str) -> D
 
 # ---- both payment years ---------------------------------------------------
 
+def next_year_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_payment_text(spark, table_path(tables_dir, "benefit_payments_2026"))
+
+
 def all_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of both payment years."""
-    later = read_payment_text(spark, table_path(tables_dir, "benefit_payments_2026"))
-    return payments(spark, tables_dir).unionByName(later)
+    return payments(spark, tables_dir).unionByName(next_year_payments(spark, tables_dir))
+
+
+def beneficiary_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Periods in which each beneficiary was paid in the same municipalities, from a lasting
+    history: the first year's payments are stored at ``path`` (default: a new folder),
+    then the next year's extend it."""
+    schema = spark.createDataFrame([], HISTORY_SCHEMA).schema
+    history = UpsertLog(path or new_run_path(spark, "beneficiary_history"), HISTORY_KEY, schema)
+    for raw in (payments(spark, tables_dir), next_year_payments(spark, tables_dir)):
+        extend_history(type_payments(raw, "locale"), history)
+    return municipality_periods(history.read(spark))
+
+
+def benefit_municipality_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each municipality received in 2025 and 2026, and how many beneficiaries
+    stayed; municipalities are told apart by code, so spelling does not matter."""
+    return municipality_changes(benefit_payments_typed(spark, tables_dir),
+                                type_payments(next_year_payments(spark, tables_dir), "locale"))
 
 
 def benefit_beneficiary_states(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,22 @@ SELECT t."partition", t."offset", decode(m.value) AS value_text,
 FROM ({CARD_TRANSACTIONS_PARSED_SQL}) t
 JOIN card_messages m ON m."partition" = t."partition" AND m."offset" = t."offset"
 WHERE t.number IS NULL OR t."eventTime" IS NULL"""
+
+CATEGORY_BASKETS_SQL = f"""
+WITH bought AS (
+  SELECT number, category, epoch_us("eventTime") AS micros FROM ({CARD_TRANSACTIONS_PARSED_SQL}) t
+  WHERE number IS NOT NULL AND category IS NOT NULL AND "eventTime" IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN micros - lag(micros) OVER (PARTITION BY number ORDER BY micros) <= 300000000 THEN 0 ELSE 1 END AS starts
+  FROM bought),
+numbered AS (
+  SELECT number, category, sum(starts) OVER (PARTITION BY number ORDER BY micros) AS trip FROM marked),
+trips AS (SELECT DISTINCT number, trip, category FROM numbered),
+single AS (SELECT category, count(*) AS n FROM trips GROUP BY category),
+pairs AS (
+  SELECT a.category, b.category AS category2, count(*) AS n_both
+  FROM trips a JOIN trips b ON a.number = b.number AND a.trip = b.trip AND a.category <> b.category GROUP BY ALL)
+SELECT p.category, p.category2, a.n AS n_trips, p.n_both, CAST(p.n_both AS DOUBLE) / a.n AS confidence,
+       (CAST(p.n_both AS DOUBLE) / a.n)
+       / (CAST(b.n AS DOUBLE) / (SELECT count(*) FROM (SELECT DISTINCT number, trip FROM trips) x)) AS lift
+FROM pairs p JOIN single a ON a.category = p.category JOIN single b ON b.category = p.category2"""

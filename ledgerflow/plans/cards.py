@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.messages import (card_message_status, encode_transactions,
                                            late_arrivals as late_arrival_rows,
                                            parse_transactions)
+from ledgerflow.operators.purchases import (blocked_cards, category_pairs, first_purchases, trip_categories,
+                                            unusual_amounts)
 from ledgerflow.operators.replay import arrival_order_totals, late_window_drops as dropped_pairs
 from ledgerflow.operators.travel import (DEFAULT_MAX_SPEED_KMH, alerts_per_card, alerts_per_hour, busy_cards, card_pairs,
                                          compromise_points,
                                          impossible_travel as travel_alerts)
 from ledgerflow.operators.upsert import differing_totals
-from ledgerflow.operators.windows import daily_totals, hourly_totals, sliding_window_totals
+from ledgerflow.operators.windows import daily_totals, hourly_totals, sales_surges, sliding_window_totals
 from ledgerflow.schemas import ENVELOPE_SCHEMA, WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA
 from ledgerflow.session import new_run_path
 from ledgerflow.sinks.upsert import UpsertLog
@@ -162,8 +164,36 @@ def impossible_travel_cosines(spark: SparkSession, tables_dir: str) -> DataFrame
     return travel_alerts(transactions(spark, tables_dir), DEFAULT_MAX_SPEED_KMH, method="cosines")
 
 
+def _purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return first_purchases(read_topic(spark, table_path(tables_dir, TOPIC_TABLE)))
+
+
+def card_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each card would have been blocked by its first impossible-travel alert, and
+    the later spending that this stops, to judge live blocking."""
+    return blocked_cards(_purchases(spark, tables_dir))
+
+
+def card_unusual_amounts(spark: SparkSession, tables_dir: str, min_before: int = 10, deviations: float = 3.0) -> DataFrame:
+    """Purchases far above what the card has spent before, to find misuse that travel
+    speed can't show."""
+    return unusual_amounts(_purchases(spark, tables_dir), min_before, deviations)
+
+
 # ---- category sales ---------------------------------------------------------
 
+def category_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories bought on the same shopping trip, and how much more often than by
+    chance, for placing offers."""
+    return category_pairs(trip_categories(transactions(spark, tables_dir)))
+
+
+def category_sales_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When sales of one category in half a minute exceeded those of the whole day
+    before, with start, end and peak, to see which campaigns worked."""
+    return sales_surges(transactions(spark, tables_dir))
+
+
 def run_sales_upsert(spark: SparkSession, envelopes_stream: DataFrame, table: UpsertLog,
                      checkpoint: str, available_now: bool = True):
     """Start the sliding-window sales job: update mode, each micro-batch

@@ -21,15 +21,21 @@ CASES = [
     ("beneficiary_totals", S.BENEFICIARY_TOTALS_SQL),
     ("benefit_state_totals", S.BENEFIT_STATE_TOTALS_SQL),
     ("benefit_totals_by_withdrawal_date", S.BENEFIT_TOTALS_BY_WITHDRAWAL_DATE_SQL),
+    ("beneficiary_history", S.BENEFICIARY_HISTORY_SQL),
+    ("benefit_municipality_changes", S.BENEFIT_MUNICIPALITY_CHANGES_SQL),
 ]
 
 
+def plain(row):
+    return tuple(tuple(x) if isinstance(x, list) else x for x in row)
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, data_root, which, name, sql):
     tables_dir = f"{data_root}/{which}"
-    got = Counter(tuple(r) for r in getattr(B, name)(spark, tables_dir).collect())
-    want = Counter(tuple(r) for r in duck(tables_dir, ["benefit_payments", "benefit_extract"]).sql(sql).fetchall())
+    got = Counter(plain(r) for r in getattr(B, name)(spark, tables_dir).collect())
+    want = Counter(plain(r) for r in duck(tables_dir, ["benefit_payments", "benefit_payments_2026", "benefit_extract"]).sql(sql).fetchall())
     assert got == want
 
 

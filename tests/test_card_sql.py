@@ -19,7 +19,8 @@ def normal(row):
 
 CASES = [("card_transactions_parsed", S.CARD_TRANSACTIONS_PARSED_SQL),
          ("late_arrivals", S.LATE_ARRIVALS_SQL),
-         ("card_message_quarantine", S.CARD_MESSAGE_QUARANTINE_SQL)]
+         ("card_message_quarantine", S.CARD_MESSAGE_QUARANTINE_SQL),
+         ("category_baskets", S.CATEGORY_BASKETS_SQL)]
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
