@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,8 @@ from ledgerflow.streaming.jobs import ingest_into
 
 TOPICS = {"transactions": cards.TOPIC_TABLE, "reviews": reviews.TOPIC_TABLE}
 SPOOL_FILES = 4
+SPOOL_FILE_BYTES = 64 << 20
+ENVELOPE_BYTES = 40  # a message's place, time and topic, besides its payload
 
 
 def ingest_audit(source: DataFrame, table: DataFrame) -> DataFrame:
@@ -29,10 +33,14 @@ def ingest_audit(source: DataFrame, table: DataFrame) -> DataFrame:
         F.count_if(F.col("stored") == 0).alias("n_lost"), F.count_if(F.col("stored") > 1).alias("n_repeated"))
 
 
-def spool_topic(source: DataFrame, folder: str, files: int = SPOOL_FILES) -> None:
-    """Lay out a bounded topic as ``files`` files in order of time, which a stream can take
-    one by one. Called again, it adds only the messages that ``folder`` lacks."""
+def spool_topic(source: DataFrame, folder: str, files: int = SPOOL_FILES,
+                file_bytes: int = SPOOL_FILE_BYTES) -> None:
+    """Lay out a bounded topic as files in order of time, which a stream can take one by
+    one: ``files`` of them, or more if one would hold over about ``file_bytes`` of messages,
+    as one task writes each. Called again, it adds only the messages that ``folder`` lacks."""
     spark = source.sparkSession
+    held = F.coalesce(F.octet_length("value"), F.lit(0)) + ENVELOPE_BYTES
+    files = max(files, ceil((source.agg(F.sum(held)).first()[0] or 0) / file_bytes))
     if is_file(spark, folder) is not None:
         place = ["partition", "offset"]
         source = source.join(read_topic(spark, folder).select(place), place, "left_anti")

@@ -147,6 +147,14 @@ def test_ingest_stops_partway_and_resumes(spark, card_tables):
     assert sorted(r.offset for r in spark.read.parquet(f"{own}/table").collect()) == [*range(9)]
 
 
+def test_spool_files_grow_in_number_not_in_size(spark, scratch):
+    put_topic(spark, scratch, "card_messages", "transactions", ["x" * 60] * 200)
+    topic = spark.read.parquet(f"{scratch}/card_messages.parquet")
+    ingest.spool_topic(topic, f"{scratch}/spool", files=2, file_bytes=2000)
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/spool").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 200 and len(sizes) == 10 and max(sizes) <= 40
+
+
 def test_scores_by_week_and_word_use_a_saved_model(spark, scratch, monkeypatch):
     labelled = [("muito bom", True), ("bom", True), ("ruim demais", False), ("ruim", False)] * 10
     spark.createDataFrame(labelled, "avaliacao string, sentimento boolean").write.parquet(f"{scratch}/labelled_reviews.parquet")
