@@ -128,6 +128,17 @@ def test_a_busy_card_is_spread_over_tasks(spark, scratch):
     assert found[0][1] == 1 < found[1][1]
 
 
+def test_few_purchases_are_kept_twice_in_the_join_state(spark, scratch):
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    write_step(spark, src, 0, [sale("x", 1, f"10:{k:02d}:00", str(k), f"card {k % 20}") for k in range(60)])
+    query = start(impossible_travel_stream(read_topic_stream(spark, src)), checkpoint=f"{scratch}/ckpt",
+                  sink=lambda batch, _: batch.collect(), output_mode="append", available_now=True)
+    query.awaitTermination()
+    kept = sum(state.numRowsUpdated for p in query.recentProgress for state in p.stateOperators)
+    assert 2 * 60 <= kept <= 2.25 * 60  # one row for each side, and a second where a span reaches back over a bucket's edge
+
+
 def test_restart_resumes_without_duplicates(spark, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
